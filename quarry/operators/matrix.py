@@ -103,42 +103,43 @@ def multiply(a_coords: DataFrame, b_coords: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("a") * F.col("b")).cast("bigint").alias("v")))
 
 
-def _gram_partials(batches):
-    """Per Arrow batch of rows, the partial ``A^T A`` and the pair-presence counts."""
-    for batch in batches:
-        rows = batch.column("row")
-        if len(rows) == 0:
-            continue
-        lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        width = int(lengths.max()) if len(lengths) else 0
-        if width == 0:
-            continue
-        values = rows.flatten()
-        row_of = np.repeat(np.arange(len(lengths)), lengths)
-        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        col_of = np.arange(len(values)) - starts
-        present = values.is_valid().to_numpy(zero_copy_only=False)
-        dense = np.zeros((len(lengths), width), dtype=np.int64)
-        mask = np.zeros((len(lengths), width), dtype=np.int64)
-        dense[row_of, col_of] = values.fill_null(0).to_numpy(zero_copy_only=False)
-        mask[row_of, col_of] = present
-        sums = dense.T @ dense
-        counts = mask.T @ mask
-        p, q = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(p.astype(np.int32)), pa.array(q.astype(np.int32)),
-             pa.array(sums[p, q]), pa.array(counts[p, q])],
-            names=["p", "q", "v", "n"])
-
-
 def gram(rows: DataFrame) -> DataFrame:
     """``C = A^T A`` in coordinate form ``(p, q, v)``, summing over the rows of ``A``.
 
     A pair ``(p, q)`` is present when some row has both cells non-null.  Each
     task turns its Arrow batches into a dense block and multiplies it with
     numpy, emitting at most ``width^2`` partial cells; Spark then sums the
-    partials per cell.  Nothing per row crosses the shuffle.
+    partials per cell.  Nothing per row crosses the shuffle.  The block
+    function is local, so it travels to the executors by value.
     """
+
+    def _gram_partials(batches):
+        """Per Arrow batch of rows, the partial ``A^T A`` and the pair-presence counts."""
+        for batch in batches:
+            rows = batch.column("row")
+            if len(rows) == 0:
+                continue
+            lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            width = int(lengths.max()) if len(lengths) else 0
+            if width == 0:
+                continue
+            values = rows.flatten()
+            row_of = np.repeat(np.arange(len(lengths)), lengths)
+            starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+            col_of = np.arange(len(values)) - starts
+            present = values.is_valid().to_numpy(zero_copy_only=False)
+            dense = np.zeros((len(lengths), width), dtype=np.int64)
+            mask = np.zeros((len(lengths), width), dtype=np.int64)
+            dense[row_of, col_of] = values.fill_null(0).to_numpy(zero_copy_only=False)
+            mask[row_of, col_of] = present
+            sums = dense.T @ dense
+            counts = mask.T @ mask
+            p, q = np.nonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(p.astype(np.int32)), pa.array(q.astype(np.int32)),
+                 pa.array(sums[p, q]), pa.array(counts[p, q])],
+                names=["p", "q", "v", "n"])
+
     partials = rows.select("row").mapInArrow(_gram_partials, "p int, q int, v bigint, n bigint")
     return (partials.groupBy("p", "q")
             .agg(F.sum("v").cast("bigint").alias("v"), F.sum("n").alias("n"))
