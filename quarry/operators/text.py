@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import non_space_length, tokens
+from quarry.session import ensure_checkpoint_dir
 
 
 def words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -35,33 +36,51 @@ def word_documents(docs: DataFrame, min_length: int = 3) -> DataFrame:
 
 
 def inverted_index(docs: DataFrame, min_length: int = 3) -> DataFrame:
-    """Every kept word with the ascending list of documents that contain it."""
-    return (word_documents(docs, min_length).groupBy("word")
-            .agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids")))
+    """Every kept word with the ascending list of documents that contain it.
 
+    Document ids are collected into sets, which drop repeats inside each task
+    before the shuffle, so a word used many times in a document costs one entry.
+    """
+    kept = words(docs, "doc_id").where(F.char_length("word") >= min_length)
+    return kept.groupBy("word").agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"))
 
-def language_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
+
+def document_word_counts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, lang, word, n)``: how often each document uses each word.
+
+    The one shuffle the dictionary jobs need: dictionaries sum ``n`` per
+    language, overlaps use the distinct ``(doc_id, word)`` rows.
+    """
+    return (words(docs, "doc_id", "lang").groupBy("doc_id", "lang", "word")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def dictionaries_from_counts(counts: DataFrame, size: int = 200) -> DataFrame:
     """Per language, its ``size`` most frequent words (ties to the word first by code point).
 
-    ``(lang, word)`` counts combine map-side; the per-language top-``size``
+    ``(lang, word)`` totals combine map-side; the per-language top-``size``
     is a ranked window that Spark limits per task before the shuffle, so
     each task sends at most ``size`` words per language.
     """
-    counts = (words(docs.where(F.col("lang").isNotNull()), "lang")
-              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    totals = (counts.where(F.col("lang").isNotNull())
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), F.col("word")))
-    return counts.withColumn("_r", rank).where(F.col("_r") <= size).select("lang", "word")
+    return totals.withColumn("_r", rank).where(F.col("_r") <= size).select("lang", "word")
 
 
-def dictionary_overlap(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
+def language_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
+    """Per language, its ``size`` most frequent words over that language's documents."""
+    return dictionaries_from_counts(document_word_counts(docs), size)
+
+
+def overlap_from_counts(docs: DataFrame, counts: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """For each document and dictionary language, the number of its distinct words in it.
 
     The dictionaries hold at most ``size`` words per language, so they are
     broadcast.  Documents are scored against every dictionary language: the
     language list comes from a scalar subquery, so no join is needed for it.
     """
-    doc_words = words(docs, "doc_id").select("doc_id", "word").distinct()
-    hits = (doc_words.join(F.broadcast(dictionaries), "word")
+    hits = (counts.select("doc_id", "word").join(F.broadcast(dictionaries), "word")
             .groupBy("doc_id", "lang").agg(F.count(F.lit(1)).alias("overlap")))
     langs = dictionaries.agg(F.array_sort(F.collect_set("lang"))).scalar()
     pairs = docs.select("doc_id", F.explode(langs).alias("lang"))
@@ -69,6 +88,25 @@ def dictionary_overlap(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
             .select("doc_id", "lang", F.coalesce("overlap", F.lit(0)).cast("bigint").alias("overlap")))
 
 
+def dictionary_overlap(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Distinct words of each document found in each given dictionary."""
+    return overlap_from_counts(docs, document_word_counts(docs), dictionaries)
+
+
+def overlap_with_own_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
+    """Overlap of every document with dictionaries built from the same documents.
+
+    The dictionaries depend on all documents, so the word counts are read
+    twice; they are checkpointed to the shared checkpoint folder once instead
+    of tokenising the text twice, and the small dictionary table (at most
+    ``size`` words per language) is checkpointed too.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = document_word_counts(docs).checkpoint(eager=True)
+    dictionaries = dictionaries_from_counts(counts, size).checkpoint(eager=True)
+    return overlap_from_counts(docs, counts, dictionaries)
+
+
 def guess_language(overlap: DataFrame) -> DataFrame:
     """Per document, the language with the highest overlap (ties to the first code)."""
     best = overlap.groupBy("doc_id").agg(

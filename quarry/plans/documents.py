@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from quarry.operators import text
 from quarry.session import new_run_dir
 from quarry.sources.delimited import write_delimited
-from quarry.sources.tables import read_table, write_parquet
+from quarry.sources.tables import read_table, spread, write_parquet
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    """The documents, spread over all cores: tokenising is the heavy per-row work."""
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,8 +44,8 @@ def dictionaries(spark: SparkSession, data_dir: str, size: int = 200) -> DataFra
 
 def dictionary_overlap(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """Distinct words each document shares with each language dictionary."""
-    docs = _docs(spark, data_dir).select("doc_id", "text")
-    return text.dictionary_overlap(docs, dictionaries(spark, data_dir, size))
+    docs = _docs(spark, data_dir).select("doc_id", "lang", "text")
+    return text.overlap_with_own_dictionaries(docs, size)
 
 
 def guess_language(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:

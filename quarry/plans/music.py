@@ -166,11 +166,12 @@ def track_listener_map(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def increment_counters(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       files_per_batch: int = 4) -> DataFrame:
+                       files_per_batch: int = 16) -> DataFrame:
     """Load the listening log file by file into a per-(user, track) counter table.
 
     Files are taken in ascending ``source_file`` order, ``files_per_batch`` at
-    a time.  Each batch writes a new version of the counter table together
+    a time (each commit rewrites the counter table, so larger batches cost
+    less; smaller ones lose less work to a stop).  Each batch writes a new version of the counter table together
     with the list of files it holds, and only then marks the version complete;
     a restart resumes after the last complete version, so no file is ever
     added twice.  Totals do not depend on the batch size.

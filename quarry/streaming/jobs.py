@@ -227,16 +227,40 @@ def start_occupancy_panes(spark: SparkSession, source: str, state_dir: str, trig
     return run(taps, f"{state_dir}/_checkpoints/panes", output_mode="append", batch=count, trigger=trigger)
 
 
-def occupancy_from_panes(panes: DataFrame, span: str = "45 minutes", step: str = "30 seconds") -> DataFrame:
+def occupancy_from_panes(panes: DataFrame, span_seconds: int = 45 * 60, step_seconds: int = 30) -> DataFrame:
     """Riders at each step boundary ``t``: entries with ``t - span <= time < t``.
 
-    A sliding window over the pane table: each pane feeds the ``span / step``
-    instants that see it, and the per-instant sums combine map-side.
+    A sweep instead of copying every pane into ``span / step`` windows: a
+    pane starting at ``s`` counts for ``t`` in ``[s + step, s + span]``, so it
+    adds its entries at ``s + step`` and removes them one step after
+    ``s + span``.  The running level is a window sum per calendar day (each
+    pane also joins the next day when its reach crosses midnight), so a
+    window never holds more than a day of panes whatever the data volume.
+    Only the instants where the level is positive are generated.
     """
-    return (panes.groupBy(F.window("pane_start", span, step).alias("w"))
-            .agg(F.sum("entries").cast("bigint").alias("riders"))
-            .select(F.col("w.end").alias("window_end"), "riders")
-            .where(F.col("riders") > 0))
+    def seconds(n: int) -> F.Column:
+        return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
+
+    step, one_day = seconds(step_seconds), F.make_dt_interval(F.lit(1))
+    first = F.col("pane_start") + step
+    last = F.col("pane_start") + seconds(span_seconds)
+    reach = panes.select("entries", first.alias("first"), last.alias("last"),
+                         F.explode(F.array_distinct(F.array(F.date_trunc("DAY", first),
+                                                            F.date_trunc("DAY", last)))).alias("day"))
+    events = (reach.select("day", F.col("first").alias("at"), F.col("entries").alias("delta"))
+              .unionByName(reach.select("day", (F.col("last") + step).alias("at"),
+                                        (-F.col("entries")).alias("delta")))
+              .groupBy("day", "at").agg(F.sum("delta").alias("delta")))
+    order = Window.partitionBy("day").orderBy("at")
+    levels = events.select(
+        "day", "at",
+        F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("riders"),
+        F.lead("at").over(order).alias("next_at"))
+    lo = F.greatest(F.col("at"), F.col("day"))
+    hi = F.least(F.coalesce(F.col("next_at"), F.col("day") + one_day), F.col("day") + one_day)
+    return (levels.where((F.col("riders") > 0) & (lo < hi))
+            .select(F.explode(F.sequence(lo, hi - step, step)).alias("window_end"),
+                    F.col("riders").cast("bigint").alias("riders")))
 
 
 def stream_occupancy(spark: SparkSession, data_dir: str, source: str | None = None,
