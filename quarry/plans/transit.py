@@ -27,9 +27,12 @@ def entries_by_station_hour(spark: SparkSession, data_dir: str, out_dir: str | N
               .groupBy("station", F.hour("tapped_at").cast("int").alias("hour"))
               .agg(F.count(F.lit(1)).alias("entries")))
     run = new_run_dir(spark, "entries_by_station_hour", out_dir)
-    # At most 24 rows per station remain; gathering each station in one task
-    # writes one file per station folder instead of one per task and station.
-    return write_parquet(counts.repartition("station"), f"{run}/by_station", partition_by=["station"])
+    # At most 24 rows per station remain.  Gathering each station in one task
+    # writes one file per station folder instead of one per task and station;
+    # the explicit partition count keeps the folders spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_parquet(counts.repartition(tasks, "station"), f"{run}/by_station",
+                         partition_by=["station"])
 
 
 def fare_counts(taps: DataFrame) -> DataFrame:
