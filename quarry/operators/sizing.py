@@ -1,0 +1,22 @@
+"""Size-checked broadcasting.
+
+A broadcast copy of a table goes to every executor, so it is only safe for a
+table whose size is known to stay small.  ``broadcast_if_small`` counts the
+rows first (callers pass tables that are cheap to count: checkpointed or
+already aggregated) and falls back to an ordinary shuffled join beyond the
+bound, leaving the strategy to the planner and AQE.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold; a few hundred thousand short rows stay well
+# below the default 8 GB broadcast limit and the driver's memory.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` as is."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import non_space_length, tokens
+from quarry.operators.sizing import broadcast_if_small
 from quarry.session import ensure_checkpoint_dir
 
 
@@ -76,11 +77,12 @@ def language_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
 def overlap_from_counts(docs: DataFrame, counts: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """For each document and dictionary language, the number of its distinct words in it.
 
-    The dictionaries hold at most ``size`` words per language, so they are
-    broadcast.  Documents are scored against every dictionary language: the
-    language list comes from a scalar subquery, so no join is needed for it.
+    Dictionaries built here hold at most ``size`` words per language; they are
+    broadcast after a row count confirms they are small.  Documents are scored
+    against every dictionary language: the language list comes from a scalar
+    subquery, so no join is needed for it.
     """
-    hits = (counts.select("doc_id", "word").join(F.broadcast(dictionaries), "word")
+    hits = (counts.select("doc_id", "word").join(broadcast_if_small(dictionaries), "word")
             .groupBy("doc_id", "lang").agg(F.count(F.lit(1)).alias("overlap")))
     langs = dictionaries.agg(F.array_sort(F.collect_set("lang"))).scalar()
     pairs = docs.select("doc_id", F.explode(langs).alias("lang"))
