@@ -26,11 +26,20 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], schema: Stru
     dropped, or kept with ``_malformed = true`` and its raw ``_line`` when
     ``keep_malformed`` is set.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
     if isinstance(paths, str):
         paths = [paths]
-    lines = spark.read.text(list(paths))
+    return parse_delimited(spark.read.text(list(paths)), schema, sep, keep_malformed, trim_trailing)
+
+
+def parse_delimited(lines: DataFrame, schema: StructType | str, sep: str = " ",
+                    keep_malformed: bool = False, trim_trailing: bool = True) -> DataFrame:
+    """Split and cast the ``value`` text column of ``lines`` (a batch or a stream).
+
+    The rules are those of ``scan_delimited``; the result is a pure projection
+    and filter, so it streams and runs inside the scan stage.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     quoted = "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
     text = F.regexp_replace("value", f"({quoted})+$", "") if trim_trailing else F.col("value")
     fields = F.split(text, quoted, -1)

@@ -1,6 +1,7 @@
 """Shared plumbing for the streaming jobs.
 
-* Sources: Parquet files read as a stream with an explicit schema.
+* Sources: Parquet files read as a stream with an explicit schema, and
+  delimited text lines split and cast as they arrive.
 * Sinks: ``KeyedTotalsSink`` is a merge-on-read table for running aggregates.
   Each trigger appends the rows whose totals changed, tagged with the batch
   id; readers keep the newest row per key.  A replayed batch writes the same
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
+from quarry.sources.delimited import parse_delimited
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -34,6 +37,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     return reader.parquet(path)
 
 
+def delimited_stream(spark: SparkSession, path: str, schema: StructType | str, sep: str = " ",
+                     keep_malformed: bool = False,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delimited text lines arriving under ``path`` as a stream of typed records.
+
+    New files in the folder are picked up per trigger (a file source replays
+    from its checkpoint after a failure, unlike a socket); each line is parsed
+    by the rules of ``quarry.sources.delimited.scan_delimited``.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return parse_delimited(reader.text(path), schema, sep, keep_malformed)
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on local disk rather than in executor memory.
 

@@ -76,3 +76,24 @@ def test_stream_equals_batch(spark):
     streamed = jobs.stream_ratio_cumulative(spark, folder).first()
     batch = stats.unit_circle_ratio(spark, folder).first()
     assert (streamed.points, streamed.inside) == (batch.points, batch.inside)
+
+
+def test_delimited_stream_equals_batch_scan(spark, tmp_path):
+    from quarry.sources.delimited import scan_delimited
+    from quarry.streaming.harness import delimited_stream, run
+
+    source = tmp_path / "lines"
+    source.mkdir()
+    # Small made-up log lines: trailing separators, a short line, a bad number.
+    (source / "a.txt").write_text("1 alpha 2.5 \n2 beta 3.0\n3 gamma\n")
+    (source / "b.txt").write_text("4 delta x \n5 epsilon 0.25  \n")
+    schema = "id int, name string, score double"
+    streamed = delimited_stream(spark, str(source), schema, keep_malformed=True,
+                                max_files_per_trigger=1)
+    out = tmp_path / "out"
+    run(streamed, str(tmp_path / "state"), output_mode="append", sink_path=str(out))
+    got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
+    want = sorted(tuple(r) for r in scan_delimited(spark, str(source), schema,
+                                                   keep_malformed=True).collect())
+    assert got == want
+    assert sorted(r[0] for r in got if not r[3]) == [1, 2, 5]
