@@ -170,11 +170,11 @@ def increment_counters(spark: SparkSession, data_dir: str, state_dir: str | None
     """Load the listening log file by file into a per-(user, track) counter table.
 
     Files are taken in ascending ``source_file`` order, ``files_per_batch`` at
-    a time (each commit rewrites the counter table, so larger batches cost
-    less; smaller ones lose less work to a stop).  Each batch writes a new version of the counter table together
-    with the list of files it holds, and only then marks the version complete;
-    a restart resumes after the last complete version, so no file is ever
-    added twice.  Totals do not depend on the batch size.
+    a time.  Each batch commits only its own summed counts and file list, so a
+    commit costs as much as the batch, not the whole table; the whole table is
+    rewritten only every few batches (see ``CounterLoader``).  A restart
+    resumes after the last committed batch, so no file is ever added twice,
+    and the totals do not depend on the batch size.
     """
     state = state_dir or new_run_dir(spark, "increment_counters")
     listens = _listens(spark, data_dir)
@@ -183,50 +183,74 @@ def increment_counters(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 class CounterLoader:
-    """The versioned counter table of ``increment_counters`` and its load log.
+    """The counter table of ``increment_counters``: compacted tables plus batch deltas.
 
-    Layout under the state folder, one folder per attempt at version ``n``:
-    ``v<n>-<attempt>/counters`` (the table after that version),
-    ``v<n>-<attempt>/files`` (every file it includes) and
-    ``v<n>-<attempt>/_COMMITTED``, written last.  Only committed attempts
-    count; an attempt cut short by a failure is ignored and never overwritten.
+    Under the state folder every commit is a new folder that is never written
+    again, completed by a ``_COMMITTED`` marker written last:
+
+    * ``d<n>-<attempt>/counts`` and ``d<n>-<attempt>/files``: batch ``n``'s
+      per-(user, track) sums and the files it loaded;
+    * ``t<n>-<attempt>/counters``: the whole table with every batch up to ``n``.
+
+    The current table is the newest compacted table plus the committed deltas
+    after it, summed per key (merge on read).  A compacted table is written
+    once ``compact_every`` deltas have piled up, which bounds both the cost of
+    a commit and the work of a read.  Folders without a marker (a write cut
+    short by a failure) are ignored.
     """
 
     key = ("user_id", "track_id")
+    schema = "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint"
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 8):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.compact_every = compact_every
 
-    def _latest_committed(self) -> str | None:
-        """Folder of the newest committed version, or None before the first one."""
+    def _committed(self) -> dict[str, dict[int, str]]:
+        """Committed folders by kind (``d`` delta, ``t`` table) and version number."""
+        found: dict[str, dict[int, str]] = {"d": {}, "t": {}}
         try:
-            marks = (self.spark.read.text(f"{self.state_dir}/v*/_COMMITTED")
+            # One row per commit marker: the load log, not the data.
+            marks = (self.spark.read.text(f"{self.state_dir}/[dt]*/_COMMITTED")
                      .select(F.input_file_name().alias("path")).distinct().collect())
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return found
             raise
-        folders = {row.path.rstrip("/").rsplit("/_COMMITTED/", 1)[0] for row in marks}
-        if not folders:
-            return None
-        return max(folders, key=lambda f: int(f.rsplit("/", 1)[-1][1:].split("-")[0]))
-
-    def _version_of(self, folder: str | None) -> int:
-        return 0 if folder is None else int(folder.rsplit("/", 1)[-1][1:].split("-")[0])
+        for row in marks:
+            folder = row.path.rstrip("/").rsplit("/_COMMITTED/", 1)[0]
+            name = folder.rsplit("/", 1)[-1]
+            found[name[0]][int(name[1:].split("-")[0])] = folder
+        return found
+
+    def _pending_deltas(self, committed: dict[str, dict[int, str]]) -> tuple[str | None, list[str]]:
+        tables = committed["t"]
+        base_version = max(tables, default=0)
+        deltas = [f for v, f in sorted(committed["d"].items()) if v > base_version]
+        return tables.get(base_version), deltas
 
     def counters(self) -> DataFrame:
-        latest = self._latest_committed()
-        if latest is None:
-            return self.spark.createDataFrame(
-                [], "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint")
-        return self.spark.read.parquet(f"{latest}/counters")
+        """The current table: newest compacted table plus later deltas, summed per key."""
+        base, deltas = self._pending_deltas(self._committed())
+        table = (self.spark.read.parquet(f"{base}/counters") if base
+                 else self.spark.createDataFrame([], self.schema))
+        if not deltas:
+            return table
+        delta = self.spark.read.parquet(*[f"{d}/counts" for d in deltas])
+        if base is None and len(deltas) == 1:
+            return delta.select(*self.key, *LISTEN_COUNTS)  # keys are unique within a delta
+        return keyed.increment_counters(table, delta, self.key, LISTEN_COUNTS)
 
     def loaded_files(self) -> DataFrame:
-        latest = self._latest_committed()
-        if latest is None:
+        deltas = sorted(self._committed()["d"].items())
+        if not deltas:
             return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(f"{latest}/files")
+        return self.spark.read.parquet(*[f"{f}/files" for _, f in deltas])
+
+    def _mark(self, target: str, version: int) -> None:
+        (self.spark.createDataFrame([(str(version),)], "value string").coalesce(1)
+         .write.mode("errorifexists").text(f"{target}/_COMMITTED"))
 
     def load(self, listens: DataFrame, files_per_batch: int) -> DataFrame:
         pending = (listens.select("source_file").distinct()
@@ -236,19 +260,33 @@ class CounterLoader:
         for first in range(0, len(names), files_per_batch):
             batch = names[first:first + files_per_batch]
             self.commit(listens.where(F.col("source_file").isin(batch)), batch)
+            if len(self._pending_deltas(self._committed())[1]) >= self.compact_every:
+                self.compact()
         return self.counters()
 
     def commit(self, lines: DataFrame, files: list[str]) -> None:
-        """Add one batch of files and commit the result as the next version."""
-        version = self._version_of(self._latest_committed()) + 1
-        target = f"{self.state_dir}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        delta = lines.where(valid_listen()).select(*self.key, *LISTEN_COUNTS)
-        new = keyed.increment_counters(self.counters(), delta, self.key, LISTEN_COUNTS)
-        new.write.mode("errorifexists").parquet(f"{target}/counters")
-        fresh = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        self.loaded_files().unionByName(fresh).write.mode("errorifexists").parquet(f"{target}/files")
-        (self.spark.createDataFrame([(str(version),)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{target}/_COMMITTED"))
+        """Commit one batch of files as the next delta."""
+        version = max(self._committed()["d"], default=0) + 1
+        target = f"{self.state_dir}/d{version:08d}-{uuid.uuid4().hex[:8]}"
+        delta = (lines.where(valid_listen()).groupBy(*self.key)
+                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in LISTEN_COUNTS]))
+        delta.write.mode("errorifexists").parquet(f"{target}/counts")
+        (self.spark.createDataFrame([(f,) for f in files], "source_file string")
+         .write.mode("errorifexists").parquet(f"{target}/files"))
+        self._mark(target, version)
+
+    def compact(self) -> DataFrame:
+        """Fold the pending deltas into a new compacted table (if there are any) and return it."""
+        committed = self._committed()
+        base, deltas = self._pending_deltas(committed)
+        if not deltas:
+            return (self.spark.read.parquet(f"{base}/counters") if base
+                    else self.spark.createDataFrame([], self.schema))
+        version = max(committed["d"])
+        target = f"{self.state_dir}/t{version:08d}-{uuid.uuid4().hex[:8]}"
+        self.counters().write.mode("errorifexists").parquet(f"{target}/counters")
+        self._mark(target, version)
+        return self.spark.read.parquet(f"{target}/counters")
 
 
 # -- Results stated in SQL (DuckDB dialect) over the raw tables. --------------

@@ -57,6 +57,30 @@ def test_counters_resume_without_double_counting(spark, tmp_path):
     assert normalise([tuple(r) for r in again.collect()]) == want
 
 
+def test_counters_ignore_a_batch_cut_short(spark, tmp_path):
+    folder = data_dir("odd")
+    listens = spark.read.parquet(f"{folder}/listens.parquet")
+    state = tmp_path / "state"
+    # A batch whose counts were written but whose commit marker never was.
+    listens.limit(5).select("user_id", "track_id", "local_plays", "radio_plays", "skips").write.parquet(
+        str(state / "d00000001-cutshort" / "counts"))
+    result = music.increment_counters(spark, folder, state_dir=str(state), files_per_batch=2)
+    want = normalise(duckdb_rows(music.MERGE_LISTENS_SQL, folder))
+    assert normalise([tuple(r) for r in result.collect()]) == want
+
+
+def test_counters_compact_and_keep_totals(spark, tmp_path):
+    folder = data_dir("odd")
+    listens = spark.read.parquet(f"{folder}/listens.parquet")
+    loader = music.CounterLoader(spark, str(tmp_path / "state"), compact_every=2)
+    result = loader.load(listens, files_per_batch=1)
+    tables = [p for p in (tmp_path / "state").iterdir() if p.name.startswith("t")]
+    assert tables
+    want = normalise(duckdb_rows(music.MERGE_LISTENS_SQL, folder))
+    assert normalise([tuple(r) for r in result.collect()]) == want
+    assert normalise([tuple(r) for r in loader.compact().collect()]) == want
+
+
 def test_counters_do_not_depend_on_batching(spark):
     folder = data_dir("odd")
     one = music.increment_counters(spark, folder, files_per_batch=1)
