@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +18,16 @@ def pagerank(edges: DataFrame, iterations: int, checkpoint_every: int = 3) -> Da
     and rank sent into a dead end is lost the round after.  There is no
     damping factor.
 
-    The weighted edge list is computed once and persisted; the rank table is
-    checkpointed to the shared checkpoint folder every few rounds so the plan
-    stays short and a lost executor never recomputes earlier rounds.
+    The weighted edge list is computed once and checkpointed to the shared
+    checkpoint folder, as is the rank table every few rounds, so the plan stays
+    short and a lost executor never recomputes the edges or earlier rounds.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     distinct_edges = edges.select("src", "dst").distinct()
     outdeg = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (distinct_edges.join(outdeg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .checkpoint(eager=True))
     ranks = outdeg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     for step in range(1, iterations + 1):
         sent = weighted.join(ranks.withColumnRenamed("node", "src"), "src")
