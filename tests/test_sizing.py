@@ -1,0 +1,27 @@
+"""Size-checked broadcasting: a hint below the row bound, the planner's choice above it."""
+
+from __future__ import annotations
+
+from quarry.operators.sizing import broadcast_if_small
+
+
+def _has_hint(df, capsys) -> bool:
+    capsys.readouterr()
+    df.explain(extended=True)
+    return "strategy=broadcast" in capsys.readouterr().out
+
+
+def test_small_side_is_marked_for_broadcast(spark, capsys):
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    joined = big.join(broadcast_if_small(small, max_rows=10), "k")
+    assert _has_hint(joined, capsys)
+    assert joined.count() == 10
+
+
+def test_side_over_the_bound_gets_no_hint(spark, capsys):
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    other = spark.range(0, 11).withColumnRenamed("id", "k")
+    joined = big.join(broadcast_if_small(other, max_rows=10), "k")
+    assert not _has_hint(joined, capsys)
+    assert joined.count() == 11
