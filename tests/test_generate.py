@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.sources.delimited import scan_delimited
@@ -94,3 +95,13 @@ def test_star_schema_does_not_depend_on_partitioning(spark):
     b = generate_star_schema(spark, SPECS, seed=2, partitions=9)
     for name in a:
         assert _rows(a[name]) == _rows(b[name])
+
+
+def test_specs_that_cannot_be_generated_are_rejected(spark):
+    with pytest.raises(ValueError, match="not declared before"):
+        generate_records(spark, [LabelField("region", depends_on="city"), LabelField("city")], 10)
+    with pytest.raises(ValueError, match="unknown table"):
+        generate_star_schema(spark, [TableSpec("sale", "sale_id", [ForeignKey("shop_id", "shop")],
+                                               max_size=10)])
+    with pytest.raises(ValueError, match="empty"):
+        generate_records(spark, [IntegerField("n", low=5, high=5)], 10)
