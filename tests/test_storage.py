@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quarry.plans import storage
 from quarry.sources import cells
 from quarry.sources.catalog import copy_table
-from quarry.sources.delimited import read_delimited_lines, scan_delimited, write_delimited
+from quarry.sources.delimited import (parse_delimited, read_delimited_lines, scan_delimited,
+                                     write_delimited)
 from tests.conftest import assert_same_rows, data_dir
 
 SCALES = ["sf0.001", "odd"]
@@ -71,3 +74,18 @@ def test_delimited_round_trip_with_trailing_space(spark, tmp_path):
     write_delimited(got, str(tmp_path / "out"))
     back = read_delimited_lines(spark, str(tmp_path / "out"), schema)
     assert sorted(back.collect()) == sorted(got.collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.text("abcxyz_", min_size=1, max_size=6),
+                          st.integers(0, 3)), min_size=1, max_size=40),
+       st.lists(st.integers(1, 5).filter(lambda n: n != 3), max_size=5))
+def test_parsed_lines_round_trip_and_wrong_widths_are_flagged(spark, rows, bad_widths):
+    # Generated log lines: each record ends with 0-3 trailing separators, as the logs do.
+    good = [f"{a} {b} {a % 7}" + " " * pad for a, b, pad in rows]
+    bad = [" ".join(["1"] * n) for n in bad_widths]
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    parsed = parse_delimited(lines, "a bigint, b string, c int", keep_malformed=True).collect()
+    assert sorted((r.a, r.b, r.c) for r in parsed if not r._malformed) == sorted(
+        (a, b, a % 7) for a, b, _ in rows)
+    assert sum(r._malformed for r in parsed) == len(bad)
