@@ -101,9 +101,13 @@ def compare_texts(texts: DataFrame, lexicon: bytes) -> DataFrame:
     @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
     def compared(text: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
         known = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        marks: dict[str, str] = {}  # most texts come again as the next one of another row
         rows = []
         for versions in zip(text, edited, following):
-            own, changed, other = (fingerprint(v, known) for v in versions)
+            for version in versions:
+                if version not in marks:
+                    marks[version] = fingerprint(version, known)
+            own, changed, other = (marks[v] for v in versions)
             rows.append((own, changed, likeness(own, changed), likeness(own, other)))
         return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
