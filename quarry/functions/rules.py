@@ -43,7 +43,7 @@ def cents_to_money(cents: Column) -> Column:
 
 # A badge id made only of ASCII digits, once surrounding white space is removed,
 # belongs to a season card; anything else is a ticket.
-CARD_ID_PATTERN = "^\\s*[0-9]+\\s*$"
+CARD_ID_PATTERN = r"\A\s*[0-9]+\s*\z"
 
 
 def badge_key(badge_id: Column) -> Column:

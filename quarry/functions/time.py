@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Minute stamp layout used by the till and search logs: day_month_year_hour_minute.
 MINUTE_STAMP_FORMAT = "dd_MM_yyyy_HH_mm"
-MINUTE_STAMP_SHAPE = "^[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}$"
+MINUTE_STAMP_SHAPE = r"\A[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}\z"
 
 
 def parse_minute_stamp(stamp: Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 # How a change's text value is read for each column type; an unreadable value
 # makes the change invalid.
-_DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]+)?$"
-_INTEGER_TEXT = "^-?[0-9]+$"
+_DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def read_value(value: Column, type_name: str) -> Column:

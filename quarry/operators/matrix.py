@@ -28,12 +28,6 @@ def from_vectors(df: DataFrame, index: str, vector: str, scale: int = 100) -> Da
     return df.where(F.col(vector).isNotNull()).select(F.col(index).alias("i"), cells.alias("row"))
 
 
-def shape(rows: DataFrame) -> DataFrame:
-    """One row ``(n_rows, n_columns)``: the row count and the longest row."""
-    return rows.agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.coalesce(F.max(F.size("row")), F.lit(0)).alias("n_columns"))
-
-
 def get(rows: DataFrame, i: int | F.Column, j: int) -> DataFrame:
     """Cell ``(i, j)`` (0-based) as ``(i, j, v)``; no row when row ``i`` is shorter."""
     target = i if isinstance(i, F.Column) else F.lit(i)

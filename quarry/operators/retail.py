@@ -37,18 +37,6 @@ def product_categories(products: DataFrame) -> DataFrame:
             .select("product_id", "category_id", "category_name"))
 
 
-def sales_with_category(receipts: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """Unique sales joined to their product's category; sales of unknown or
-    uncategorised products drop out.
-
-    The catalogue side is small next to the till log; the planner broadcasts it
-    when its measured size is under the broadcast threshold and shuffles both
-    sides otherwise, with AQE splitting a skewed product.
-    """
-    sales = unique_sales(receipts, "product_id", *columns)
-    return sales.join(product_categories(products), "product_id", "inner")
-
-
 def revenue_for_year(receipts: DataFrame, year: int) -> DataFrame:
     """Revenue and sale count of one calendar year (one row, never empty).
 
@@ -67,12 +55,13 @@ def revenue_for_year(receipts: DataFrame, year: int) -> DataFrame:
 
 
 def revenue_by_category(receipts: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and sale count per category, over categorised sales."""
-    sales = sales_with_category(receipts, products, "price")
-    return (sales.groupBy("category_id")
+    """Revenue and sale count per category; sales are summed per product before the join."""
+    per_product = (unique_sales(receipts, "product_id", "price").groupBy("product_id")
+                   .agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("n")))
+    return (per_product.join(product_categories(products), "product_id").groupBy("category_id")
             .agg(F.max("category_name").alias("category_name"),
                  F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("revenue"),
-                 F.count(F.lit(1)).cast("bigint").alias("sales")))
+                 F.sum("n").cast("bigint").alias("sales")))
 
 
 def top_product_by_category(receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,8 +70,8 @@ def top_product_by_category(receipts: DataFrame, products: DataFrame) -> DataFra
     Both steps are plain aggregations, so they combine map-side: the pick of
     the winner is a ``max`` over ``(sales, -product_id)``, not a window.
     """
-    counts = (sales_with_category(receipts, products)
-              .groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("sales")))
+    counts = (unique_sales(receipts, "product_id").groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("sales")).join(product_categories(products), "product_id"))
     best = F.max(F.struct(F.col("sales"), (-F.col("product_id")).alias("neg_id")))
     return (counts.groupBy("category_id").agg(best.alias("best"))
             .select("category_id",

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import non_space_length, tokens
-from quarry.operators.sizing import broadcast_if_small
-from quarry.session import ensure_checkpoint_dir
 
 
 def words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -46,75 +44,47 @@ def inverted_index(docs: DataFrame, min_length: int = 3) -> DataFrame:
     return kept.groupBy("word").agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"))
 
 
-def document_word_counts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lang, word, n)``: how often each document uses each word.
-
-    The one shuffle the dictionary jobs need: dictionaries sum ``n`` per
-    language, overlaps use the distinct ``(doc_id, word)`` rows.
-    """
-    return (words(docs, "doc_id", "lang").groupBy("doc_id", "lang", "word")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def dictionaries_from_counts(counts: DataFrame, size: int = 200) -> DataFrame:
-    """Per language, its ``size`` most frequent words (ties to the word first by code point).
+def language_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
+    """``(lang, words)``: per language, its ``size`` most frequent words (ties to the first by code point).
 
     ``(lang, word)`` totals combine map-side; the per-language top-``size``
     is a ranked window that Spark limits per task before the shuffle, so
     each task sends at most ``size`` words per language.
     """
-    totals = (counts.where(F.col("lang").isNotNull())
-              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    totals = (words(docs.where(F.col("lang").isNotNull()), "lang")
+              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), F.col("word")))
-    return totals.withColumn("_r", rank).where(F.col("_r") <= size).select("lang", "word")
-
-
-def language_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
-    """Per language, its ``size`` most frequent words over that language's documents."""
-    return dictionaries_from_counts(document_word_counts(docs), size)
+    top = totals.withColumn("_r", rank).where(F.col("_r") <= size)
+    return top.groupBy("lang").agg(F.collect_list("word").alias("words"))
 
 
-def overlap_from_counts(docs: DataFrame, counts: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """For each document and dictionary language, the number of its distinct words in it.
+def with_overlaps(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """``(doc_id, overlaps)``: for each dictionary, the number of the document's distinct words in it.
 
-    Dictionaries built here hold at most ``size`` words per language; they are
-    broadcast after a row count confirms they are small.  Documents are scored
-    against every dictionary language: the language list comes from a scalar
-    subquery, so no join is needed for it.
+    Dictionaries are short, so each document is scored where it is read: they
+    come as one value from a scalar subquery, and no word is shuffled.
     """
-    hits = (counts.select("doc_id", "word").join(broadcast_if_small(dictionaries), "word")
-            .groupBy("doc_id", "lang").agg(F.count(F.lit(1)).alias("overlap")))
-    langs = dictionaries.agg(F.array_sort(F.collect_set("lang"))).scalar()
-    pairs = docs.select("doc_id", F.explode(langs).alias("lang"))
-    return (pairs.join(hits, ["doc_id", "lang"], "left")
-            .select("doc_id", "lang", F.coalesce("overlap", F.lit(0)).cast("bigint").alias("overlap")))
-
+    known = dictionaries.agg(F.array_sort(F.collect_list(F.struct("lang", "words")))).scalar()
+    scored = docs.select("doc_id", F.coalesce(tokens(F.col("text")), F.array().cast("array<string>"))
+                         .alias("said"), known.alias("known"))
+    return scored.select("doc_id", F.transform("known", lambda d: F.struct(
+        d["lang"].alias("lang"),
+        F.size(F.array_intersect("said", d["words"])).cast("bigint").alias("overlap"))).alias("overlaps"))
 
-def dictionary_overlap(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Distinct words of each document found in each given dictionary."""
-    return overlap_from_counts(docs, document_word_counts(docs), dictionaries)
 
-
-def overlap_with_own_dictionaries(docs: DataFrame, size: int = 200) -> DataFrame:
-    """Overlap of every document with dictionaries built from the same documents.
-
-    The dictionaries depend on all documents, so the word counts are read
-    twice; they are checkpointed to the shared checkpoint folder once instead
-    of tokenising the text twice, and the small dictionary table (at most
-    ``size`` words per language) is checkpointed too.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = document_word_counts(docs).checkpoint(eager=True)
-    dictionaries = dictionaries_from_counts(counts, size).checkpoint(eager=True)
-    return overlap_from_counts(docs, counts, dictionaries)
+def dictionary_overlap(docs: DataFrame, size: int = 200) -> DataFrame:
+    """Overlap of every document with every dictionary built from the same documents."""
+    scored = with_overlaps(docs, language_dictionaries(docs, size))
+    return scored.select("doc_id", F.explode("overlaps").alias("o")).select("doc_id", "o.*")
 
 
-def guess_language(overlap: DataFrame) -> DataFrame:
+def guess_language(docs: DataFrame, size: int = 200) -> DataFrame:
     """Per document, the language with the highest overlap (ties to the first code)."""
-    best = overlap.groupBy("doc_id").agg(
-        F.min(F.struct((-F.col("overlap")).alias("neg"), F.col("lang").alias("lang"))).alias("b"))
-    return best.select("doc_id", F.col("b.lang").alias("guessed_lang"),
-                       (-F.col("b.neg")).cast("bigint").alias("overlap"))
+    scored = with_overlaps(docs, language_dictionaries(docs, size))
+    best = F.array_min(F.transform("overlaps", lambda o: F.struct(
+        (-o["overlap"]).alias("neg"), o["lang"].alias("lang"))))
+    return (scored.select("doc_id", best.alias("b")).where(F.col("b").isNotNull())
+            .select("doc_id", F.col("b.lang").alias("guessed_lang"), (-F.col("b.neg")).alias("overlap")))
 
 
 def multiset_intersection(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from quarry.operators import text
 from quarry.session import new_run_dir
 from quarry.sources.delimited import write_delimited
-from quarry.sources.tables import read_table, spread, write_parquet
+from quarry.sources.tables import read_table, write_parquet
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, spread over all cores: tokenising is the heavy per-row work."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return read_table(spark, data_dir, "documents")
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,28 +28,23 @@ def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Words of three or more code points mapped to the sorted ids of their documents.
 
     The index is written sorted by word (a distributed range sort), so files
-    and rows within them follow word order.
+    and rows within them follow word order.  Reading files back does not keep
+    their order, so the returned table is sorted as well.
     """
     index = text.inverted_index(_docs(spark, data_dir).select("doc_id", "text"))
     run = new_run_dir(spark, "inverted_index", out_dir)
     index.orderBy("word").write.mode("errorifexists").parquet(f"{run}/index")
-    return spark.read.parquet(f"{run}/index")
-
-
-def dictionaries(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
-    """The per-language dictionaries: top ``size`` words of each language's documents."""
-    return text.language_dictionaries(_docs(spark, data_dir).select("lang", "text"), size)
+    return spark.read.parquet(f"{run}/index").orderBy("word")
 
 
 def dictionary_overlap(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """Distinct words each document shares with each language dictionary."""
-    docs = _docs(spark, data_dir).select("doc_id", "lang", "text")
-    return text.overlap_with_own_dictionaries(docs, size)
+    return text.dictionary_overlap(_docs(spark, data_dir).select("doc_id", "lang", "text"), size)
 
 
 def guess_language(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """Each document's language guess: the dictionary sharing the most distinct words."""
-    return text.guess_language(dictionary_overlap(spark, data_dir, size))
+    return text.guess_language(_docs(spark, data_dir).select("doc_id", "lang", "text"), size)
 
 
 def multiset_intersection(spark: SparkSession, data_dir: str, left_lang: str = "en",

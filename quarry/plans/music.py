@@ -80,7 +80,10 @@ def listeners_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listens_skips_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total plays and skips per track."""
-    return track_totals(_listens(spark, data_dir)).select("track_id", "plays", "skips")
+    lines = _listens(spark, data_dir).where(valid_listen())
+    return lines.groupBy("track_id").agg(
+        F.sum(F.col("local_plays") + F.col("radio_plays")).cast("bigint").alias("plays"),
+        F.sum("skips").cast("bigint").alias("skips"))
 
 
 def hit_parade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,15 +169,16 @@ def track_listener_map(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def increment_counters(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       files_per_batch: int = 16) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Load the listening log file by file into a per-(user, track) counter table.
 
-    Files are taken in ascending ``source_file`` order, ``files_per_batch`` at
-    a time.  Each batch commits only its own summed counts and file list, so a
-    commit costs as much as the batch, not the whole table; the whole table is
-    rewritten only every few batches (see ``CounterLoader``).  A restart
-    resumes after the last committed batch, so no file is ever added twice,
-    and the totals do not depend on the batch size.
+    All files not yet loaded are read in one pass and committed together, or
+    ``files_per_batch`` at a time in ascending ``source_file`` order.  Each
+    batch commits only its own summed counts and file list, so a commit costs
+    as much as the batch, not the whole table; the whole table is rewritten
+    only every few batches (see ``CounterLoader``).  A restart resumes after
+    the last committed batch, so no file is ever added twice, and the totals
+    do not depend on the batch size.
     """
     state = state_dir or new_run_dir(spark, "increment_counters")
     listens = _listens(spark, data_dir)
@@ -213,15 +217,14 @@ class CounterLoader:
         try:
             # One row per commit marker: the load log, not the data.
             marks = (self.spark.read.text(f"{self.state_dir}/[dt]*/_COMMITTED")
-                     .select(F.input_file_name().alias("path")).distinct().collect())
+                     .collect())
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return found
             raise
         for row in marks:
-            folder = row.path.rstrip("/").rsplit("/_COMMITTED/", 1)[0]
-            name = folder.rsplit("/", 1)[-1]
-            found[name[0]][int(name[1:].split("-")[0])] = folder
+            name = row.value
+            found[name[0]][int(name[1:].split("-")[0])] = f"{self.state_dir}/{name}"
         return found
 
     def _pending_deltas(self, committed: dict[str, dict[int, str]]) -> tuple[str | None, list[str]]:
@@ -248,17 +251,19 @@ class CounterLoader:
             return self.spark.createDataFrame([], "source_file string")
         return self.spark.read.parquet(*[f"{f}/files" for _, f in deltas])
 
-    def _mark(self, target: str, version: int) -> None:
-        (self.spark.createDataFrame([(str(version),)], "value string").coalesce(1)
+    def _mark(self, target: str) -> None:
+        """Complete a folder; the marker holds its name, which a file's path may give in another form."""
+        (self.spark.createDataFrame([(target.rsplit("/", 1)[-1],)], "value string").coalesce(1)
          .write.mode("errorifexists").text(f"{target}/_COMMITTED"))
 
-    def load(self, listens: DataFrame, files_per_batch: int) -> DataFrame:
+    def load(self, listens: DataFrame, files_per_batch: int | None = None) -> DataFrame:
         pending = (listens.select("source_file").distinct()
                    .join(self.loaded_files(), "source_file", "left_anti"))
         # One row per log file: the load plan, not the data.
         names = sorted(r.source_file for r in pending.collect())
-        for first in range(0, len(names), files_per_batch):
-            batch = names[first:first + files_per_batch]
+        step = files_per_batch or max(1, len(names))
+        for first in range(0, len(names), step):
+            batch = names[first:first + step]
             self.commit(listens.where(F.col("source_file").isin(batch)), batch)
             if len(self._pending_deltas(self._committed())[1]) >= self.compact_every:
                 self.compact()
@@ -273,7 +278,7 @@ class CounterLoader:
         delta.write.mode("errorifexists").parquet(f"{target}/counts")
         (self.spark.createDataFrame([(f,) for f in files], "source_file string")
          .write.mode("errorifexists").parquet(f"{target}/files"))
-        self._mark(target, version)
+        self._mark(target)
 
     def compact(self) -> DataFrame:
         """Fold the pending deltas into a new compacted table (if there are any) and return it."""
@@ -285,7 +290,7 @@ class CounterLoader:
         version = max(committed["d"])
         target = f"{self.state_dir}/t{version:08d}-{uuid.uuid4().hex[:8]}"
         self.counters().write.mode("errorifexists").parquet(f"{target}/counters")
-        self._mark(target, version)
+        self._mark(target)
         return self.spark.read.parquet(f"{target}/counters")
 
 

@@ -31,8 +31,9 @@ def entries_by_station_hour(spark: SparkSession, data_dir: str, out_dir: str | N
     # writes one file per station folder instead of one per task and station;
     # the explicit partition count keeps the folders spread over all tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return write_parquet(counts.repartition(tasks, "station"), f"{run}/by_station",
-                         partition_by=["station"])
+    # Folder names lose the type of a name such as 007, so the files keep it too.
+    named = counts.repartition(tasks, "station").withColumn("station_folder", F.col("station"))
+    return write_parquet(named, f"{run}/by_station", partition_by=["station_folder"]).drop("station_folder")
 
 
 def fare_counts(taps: DataFrame) -> DataFrame:

@@ -26,20 +26,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)
-
-
-def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Make sure per-row heavy work runs in at least as many tasks as there are cores.
-
-    A small table often arrives as one Parquet row group, which one task scans
-    while the other cores idle.  When the scan yields fewer partitions than
-    the session's default parallelism the rows are hash-partitioned on
-    ``key`` (a unique key spreads evenly, and hashing needs no local sort,
-    unlike round-robin) over that many partitions.  A large input already has
-    more splits than cores and is left alone, so it never pays for the extra
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df

@@ -49,10 +49,6 @@ def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else new_run_dir(spark, name)
 
 
-def _schema(ddl: str) -> str:
-    return ddl
-
-
 # -- Listening sessions ---------------------------------------------------------
 
 def start_plays_ingest(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
@@ -82,10 +78,10 @@ def plays_stream_ingest(spark: SparkSession, data_dir: str, source: str | None =
     return spark.read.parquet(f"{state}/plays")
 
 
-LISTENING_TIME = _schema("track_id string, user_id string, seconds bigint")
+LISTENING_TIME = "track_id string, user_id string, seconds bigint"
 
 
-def start_listening_time(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
+def start_listening_time(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "5 minutes",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running listening seconds per (track, user), upserted as totals every trigger."""
     use_disk_state(spark)
@@ -107,7 +103,7 @@ def stream_listening_time(spark: SparkSession, data_dir: str, source: str | None
 
 # -- Readings and points from events ----------------------------------------------
 
-RUNNING_MAX = _schema("place string, max_temperature double")
+RUNNING_MAX = "place string, max_temperature double"
 
 
 def start_running_max(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "10 seconds",
@@ -128,8 +124,8 @@ def stream_running_max(spark: SparkSession, data_dir: str, source: str | None =
     return KeyedTotalsSink(f"{state}/maxima", ["place"]).read(spark, RUNNING_MAX)
 
 
-RATIO = _schema("points bigint, inside bigint")
-RATIO_WINDOWS = _schema("window_start timestamp_ntz, points bigint, inside bigint")
+RATIO = "points bigint, inside bigint"
+RATIO_WINDOWS = "window_start timestamp_ntz, points bigint, inside bigint"
 
 
 def _with_ratio(df: DataFrame) -> DataFrame:
@@ -185,8 +181,8 @@ def stream_ratio_tumbling(spark: SparkSession, data_dir: str, source: str | None
 
 # -- Gate entries -------------------------------------------------------------------
 
-FARE_COUNTS = _schema("station string, taps bigint, cards bigint")
-PANES = _schema("pane_start timestamp_ntz, entries bigint")
+FARE_COUNTS = "station string, taps bigint, cards bigint"
+PANES = "pane_start timestamp_ntz, entries bigint"
 
 
 def start_fare_mix(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
@@ -241,12 +237,14 @@ def occupancy_from_panes(panes: DataFrame, span_seconds: int = 45 * 60, step_sec
     def seconds(n: int) -> F.Column:
         return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
+    def day(at: F.Column) -> F.Column:
+        return at.cast("date").cast("timestamp_ntz")
+
     step, one_day = seconds(step_seconds), F.make_dt_interval(F.lit(1))
     first = F.col("pane_start") + step
     last = F.col("pane_start") + seconds(span_seconds)
     reach = panes.select("entries", first.alias("first"), last.alias("last"),
-                         F.explode(F.array_distinct(F.array(F.date_trunc("DAY", first),
-                                                            F.date_trunc("DAY", last)))).alias("day"))
+                         F.explode(F.array_distinct(F.array(day(first), day(last)))).alias("day"))
     events = (reach.select("day", F.col("first").alias("at"), F.col("entries").alias("delta"))
               .unionByName(reach.select("day", (F.col("last") + step).alias("at"),
                                         (-F.col("entries")).alias("delta")))
@@ -274,8 +272,8 @@ def stream_occupancy(spark: SparkSession, data_dir: str, source: str | None = No
 
 # -- Posts ------------------------------------------------------------------------------
 
-TAG_WINDOWS = _schema("window_start timestamp_ntz, window_end timestamp_ntz, tag string, count bigint")
-TAG_TOTALS = _schema("tag string, count bigint")
+TAG_WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, tag string, count bigint"
+TAG_TOTALS = "tag string, count bigint"
 
 
 def start_tag_windows(spark: SparkSession, source: str, state_dir: str, length: str, slide: str | None = None,
@@ -315,6 +313,17 @@ def rank_closed_windows(counts: DataFrame, closed_before=None, top: int = 10) ->
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def top_tags_so_far(spark: SparkSession, state_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` tags of every window that has closed while ``start_tag_windows`` goes on.
+
+    A window is closed once a post of a window after its end has come in.
+    """
+    sink = AdditiveSink(f"{state_dir}/tag_counts", ["window_start", "window_end", "tag"], ["count"])
+    counts = sink.read(spark, TAG_WINDOWS)
+    newest = counts.agg(F.max("window_start")).scalar()
+    return rank_closed_windows(counts.where(F.col("window_end") <= newest), top=top)
+
+
 def _tag_windows(spark: SparkSession, data_dir: str, name: str, length: str, slide: str | None,
                  source: str | None, state_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
     state = _state(spark, name, state_dir)

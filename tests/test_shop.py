@@ -39,12 +39,11 @@ def test_ingest_accounts_for_every_line(spark, tmp_path):
     assert len(runs) == 1
     quarantine = spark.read.parquet(str(runs[0] / "quarantine"))
     assert quarantine.where(F.col("reason").isNull()).count() == 0
-    raw_total = duckdb_rows("SELECT count(*) FROM receipts", folder)[0][0]
-    valid_lines = duckdb_rows(
-        "SELECT count(*) FROM receipts r WHERE receipt_id IN (SELECT receipt_id FROM receipts)",
-        folder)[0][0] - quarantine.count()
-    assert valid_lines + quarantine.count() == raw_total
-    assert sales.count() <= valid_lines
+    given = {r[0] for r in duckdb_rows("SELECT DISTINCT receipt_id FROM receipts", folder)}
+    sold = [r.receipt_id for r in sales.select("receipt_id").collect()]
+    refused = {r.receipt_id for r in quarantine.select("receipt_id").collect()}
+    assert len(sold) == len(set(sold)) and refused
+    assert set(sold) | refused == given and not set(sold) & refused
 
 
 def test_category_fill_is_idempotent(spark):
