@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import matrix
+from quarry.operators.ranking import global_position
 from quarry.sources.tables import read_table
 
 
@@ -23,6 +24,19 @@ def matrix_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir).withColumn("size", F.size("row"))
 
 
+def matrix_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """A matrix from text files, one row of integers per line, numbered in file and line order.
+
+    A line's place is its file, the block of the file that was read, and the
+    order within the block; rows are numbered over ranges of that order.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"))
+    numbered = global_position(lines, [F.col("file"), F.col("block"), F.col("at")], "i", start=0)
+    return numbered.select("i", F.split("value", " ").cast("array<bigint>").alias("row")).withColumn("size", F.size("row"))
+
+
 def matrix_get(spark: SparkSession, data_dir: str, j: int = 5) -> DataFrame:
     """Cell ``(i0, j)`` where ``i0`` is the smallest ``vec_id`` of the table."""
     first = read_table(spark, data_dir, "embeddings").agg(F.min("vec_id")).scalar()

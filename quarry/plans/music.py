@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.rules import LISTEN_COUNTS, plays, session_seconds, valid_listen, valid_session
@@ -94,6 +94,21 @@ def hit_parade(spark: SparkSession, data_dir: str) -> DataFrame:
         "position", "track_id", "listeners", "score")
 
 
+def listener_top_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each listener's own chart: the ``k`` tracks with the best net plays, with titles.
+
+    Equal scores go by the number in ``track<number>``, compared by length and
+    digits so that it may have any size; other ids come after them.
+    """
+    pairs = pair_totals(_listens(spark, data_dir)).withColumn("plays", F.col("local_plays") + F.col("radio_plays"))
+    scored = pairs.where(F.col("plays") > 0).withColumn("score", F.col("plays") - F.col("skips"))
+    number = F.regexp_extract("track_id", r"\Atrack0*([0-9]+)\z", 1)
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), number == "", F.length(number), number, "track_id")
+    top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    titles = read_table(spark, data_dir, "tracks").select("track_id", "title")
+    return top.join(titles, "track_id", "left").select("user_id", "rank", "track_id", "title", "plays", "score")
+
+
 def track_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-track listeners, plays and skips, also written as tab-separated lines."""
     report = track_totals(_listens(spark, data_dir)).select("track_id", "listeners", "plays", "skips")
@@ -352,3 +367,15 @@ FROM (SELECT track_id, user_id, sum(end_s - start_s) AS seconds FROM {_VALID_PLA
       GROUP BY track_id, user_id)
 GROUP BY track_id
 """
+
+LISTENER_TOP_TRACKS_SQL = f"""
+SELECT p.user_id, p.rank, p.track_id, t.title, p.plays, p.score
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC,
+             try_cast(nullif(regexp_extract(track_id, '^track([0-9]+)$', 1), '') AS HUGEINT) NULLS LAST, track_id) AS rank
+      FROM (SELECT user_id, track_id, sum(local_plays + radio_plays) AS plays,
+                   sum(local_plays + radio_plays - skips) AS score
+            FROM {_VALID_LISTENS_SQL} GROUP BY user_id, track_id)
+      WHERE plays > 0) p
+LEFT JOIN tracks t ON t.track_id = p.track_id
+WHERE p.rank <= 10
+"""

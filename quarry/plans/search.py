@@ -30,6 +30,25 @@ def keyword_slot_counts(searches: DataFrame) -> DataFrame:
     return words.groupBy(*SLOT, "keyword").agg(F.count(F.lit(1)).alias("searches"))
 
 
+def search_log_ingest(spark: SparkSession, log_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load space-separated log files into typed searches with keyword lists.
+
+    A line holds a minute stamp, an address and ``+``-joined keywords; spaces
+    at its end are ignored.  Lines with other fields, an empty one or an
+    impossible stamp go to ``quarantine`` as written.
+    """
+    lines = spark.read.text(log_dir)
+    fields = F.split(F.regexp_replace("value", r" +\z", ""), " ", -1)
+    parsed = lines.select("value", fields.alias("f")).select(
+        "value", parse_minute_stamp(F.get("f", F.lit(0))).alias("searched_at"), F.get("f", F.lit(1)).alias("ip"),
+        keywords(F.get("f", F.lit(2))).alias("keywords"),
+        ((F.size("f") == 3) & ~F.array_contains("f", "")).alias("whole"))
+    valid = F.col("whole") & F.col("searched_at").isNotNull()
+    run = new_run_dir(spark, "search_log_ingest", out_dir)
+    write_parquet(parsed.where(~valid).select(F.col("value").alias("line")), f"{run}/quarantine")
+    return write_parquet(parsed.where(valid).select("searched_at", "ip", "keywords"), f"{run}/searches")
+
+
 def top_keyword_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The most searched keyword of each slot (ties to the first keyword by code point).
 

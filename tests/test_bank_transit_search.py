@@ -14,6 +14,7 @@ CASES = [
     (bank.balance_by_client, bank.BALANCE_BY_CLIENT_SQL),
     (bank.balance_by_client_denormalized, bank.BALANCE_BY_CLIENT_DENORMALIZED_SQL),
     (bank.rank_clients_by_balance, bank.RANK_CLIENTS_BY_BALANCE_SQL),
+    (bank.account_statements, bank.ACCOUNT_STATEMENTS_SQL),
     (bank.account_balance_refresh, bank.ACCOUNT_BALANCE_REFRESH_SQL),
     (transit.entries_by_station_hour, transit.ENTRIES_BY_STATION_HOUR_SQL),
     (transit.fare_mix_by_station, transit.FARE_MIX_BY_STATION_SQL),

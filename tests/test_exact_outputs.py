@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import parse_minute_stamp
 from quarry.operators.keyed import read_value
-from quarry.plans import documents, music, transit
+from quarry.plans import documents, matrix, music, search, transit
 from quarry.sources.sequence import read_sequence_file, write_sequence_file
 from quarry.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -75,3 +75,28 @@ def test_open_windows_are_not_ranked(spark, tmp_path):
     streams.start_tag_windows(spark, f"{tmp_path}/posts.parquet", f"{tmp_path}/state", "1 second").awaitTermination()
     ranked = streams.top_tags_so_far(spark, f"{tmp_path}/state").collect()
     assert {(r.tag, r["count"]) for r in ranked} == {("#tag1", 2), ("#tag2", 1)}
+
+
+def test_search_log_lines_are_typed_or_set_aside(spark, tmp_path):
+    good = ["01_02_2023_10_20 10.0.0.1 a++B+a ", "01_02_2023_10_20 x +"]
+    bad = ["01_02_2023_10_20  x a", "31_02_2023_10_20 x a", "01_02_2023_10_20 x a b", "", "01_02_2023_10_20 x"]
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "one.txt").write_text("\n".join(good + bad) + "\n")
+    rows = search.search_log_ingest(spark, f"{tmp_path}/log", f"{tmp_path}/out")
+    at = dt.datetime(2023, 2, 1, 10, 20)
+    assert sorted(map(tuple, rows.collect())) == [(at, "10.0.0.1", ["a", "B", "a"]), (at, "x", [])]
+    aside = spark.read.parquet(f"{tmp_path}/out/*/quarantine")
+    assert sorted(r.line for r in aside.collect()) == sorted(bad)
+
+
+def test_matrix_rows_are_numbered_in_line_order(spark, tmp_path):
+    lines = [f"{n} {-n} 7" for n in range(3000)]
+    (tmp_path / "m").mkdir()
+    for part in range(3):
+        (tmp_path / "m" / f"part-{part}").write_text("\n".join(lines[part * 1000:part * 1000 + 1000]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several blocks a file
+    try:
+        rows = matrix.matrix_from_text(spark, f"{tmp_path}/m").orderBy("i").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in rows] == [(n, [n, -n, 7], 3) for n in range(3000)]

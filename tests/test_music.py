@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, duckdb_rows, normalise
 SCALES = ["sf0.001", "odd"]
 
 CASES = [
+    (music.listener_top_tracks, music.LISTENER_TOP_TRACKS_SQL),
     (music.listens_ingest, music.LISTENS_INGEST_SQL),
     (music.merge_listens, music.MERGE_LISTENS_SQL),
     (music.listeners_by_track, music.LISTENERS_BY_TRACK_SQL),
