@@ -13,7 +13,6 @@ however many there are, and the lexicon that tasks hold is one bit a slot.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -28,17 +27,19 @@ IDF_BAND = (2.3, 7.6)
 # Sizes of the random subsets, as parts of the lexicon, and how many there are of each.
 SUBSET_RATES = (1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024)
 SUBSETS = 16
-_WORDS = re.compile(r"\w+")
+_SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _SEEDS = (np.random.default_rng(20).integers(1, 2**63, (2, len(SUBSET_RATES) * SUBSETS), np.uint64)
           | np.uint64(1))
 _LIMITS = np.repeat([int(r * 2**32) for r in SUBSET_RATES], SUBSETS).astype(np.uint64)
 
 
 def term_hashes(text: str | None) -> np.ndarray:
-    """Sorted 32-bit hashes of the distinct lower-case words of a whole text."""
-    words = set(_WORDS.findall((text or "").lower()))
-    return np.unique(np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) for w in words),
-                                 np.uint32, len(words)))
+    """Sorted 32-bit hashes of the distinct lower-case words of a whole text.
+
+    Words are set apart by white space and ASCII punctuation.
+    """
+    words = set((text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACED).split())
+    return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)))
 
 
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> bytes:
