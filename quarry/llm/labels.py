@@ -14,12 +14,16 @@ def held_out(doc_id: Column) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``(text, label)`` of at most ``size`` labelled documents, none of them held out.
 
-    The same ones are taken at every run.  The sample of labels is small by its bound and is broadcast,
-    so texts are not shuffled.  Rows without an id or a label are not used.
+    Those with the smallest hashes are taken, the same at every run.  A bound on the hash leaves few more
+    than ``size`` labels to sort, however many there are.  The sample of labels is small by its bound and is
+    broadcast, so texts are not shuffled.  Rows without an id or a label are not used.
     """
     ids = labels.select(F.col("doc_id").cast("bigint").alias("labelled_id"),
                         F.col(label).cast("int").alias("label")).dropna()
-    chosen = (ids.where(~held_out(F.col("labelled_id")))
-              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(size))
+    usable = ids.where(~held_out(F.col("labelled_id")))
+    place = F.shiftrightunsigned(F.xxhash64("labelled_id"), 1)
+    share = min(1.0, (size + 10 * size ** 0.5 + 10) / max(1, usable.count()))
+    chosen = (usable.where(place <= int(share * ((1 << 63) - 1024)))
+              .orderBy(place, "labelled_id", "label").limit(size))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("labelled_id"), F.col("text").cast("string"))
     return texts.join(F.broadcast(chosen), "labelled_id").select("text", "label")
