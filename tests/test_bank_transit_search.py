@@ -55,7 +55,7 @@ def test_station_folders(spark, tmp_path):
     folder = data_dir("sf0.001")
     transit.entries_by_station_hour(spark, folder, out_dir=str(tmp_path))
     run = next(tmp_path.iterdir())
-    parts = {p.name for p in (run / "by_station").iterdir() if p.name.startswith("station=")}
+    parts = {p.name for p in (run / "by_station").iterdir() if p.name.startswith("station_folder=")}
     stations = {r[0] for r in duckdb_rows("SELECT DISTINCT station FROM badge_taps", folder)}
     assert len(parts) == len(stations)
 
