@@ -8,7 +8,7 @@ common word costs one partial count per task, not one shuffled row per use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import non_space_length, tokens
@@ -65,11 +65,14 @@ def with_overlaps(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
     come as one value from a scalar subquery, and no word is shuffled.
     """
     known = dictionaries.agg(F.array_sort(F.collect_list(F.struct("lang", "words")))).scalar()
-    scored = docs.select("doc_id", F.coalesce(tokens(F.col("text")), F.array().cast("array<string>"))
-                         .alias("said"), known.alias("known"))
-    return scored.select("doc_id", F.transform("known", lambda d: F.struct(
-        d["lang"].alias("lang"),
-        F.size(F.array_intersect("said", d["words"])).cast("bigint").alias("overlap"))).alias("overlaps"))
+
+    def overlaps(said: Column) -> Column:
+        return F.transform("known", lambda d: F.struct(
+            d["lang"].alias("lang"), F.size(F.array_intersect(said, d["words"])).cast("bigint").alias("overlap")))
+
+    # As the element of an array, a text is split once and not again for every dictionary.
+    return docs.select("doc_id", "text", known.alias("known")).select(
+        "doc_id", F.transform(F.array(tokens(F.col("text"))), overlaps)[0].alias("overlaps"))
 
 
 def dictionary_overlap(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -81,9 +84,9 @@ def dictionary_overlap(docs: DataFrame, size: int = 200) -> DataFrame:
 def guess_language(docs: DataFrame, size: int = 200) -> DataFrame:
     """Per document, the language with the highest overlap (ties to the first code)."""
     scored = with_overlaps(docs, language_dictionaries(docs, size))
-    best = F.array_min(F.transform("overlaps", lambda o: F.struct(
+    ranked = F.array_sort(F.transform("overlaps", lambda o: F.struct(
         (-o["overlap"]).alias("neg"), o["lang"].alias("lang"))))
-    return (scored.select("doc_id", best.alias("b")).where(F.col("b").isNotNull())
+    return (scored.select("doc_id", F.explode(F.slice(ranked, 1, 1)).alias("b"))
             .select("doc_id", F.col("b.lang").alias("guessed_lang"), (-F.col("b.neg")).alias("overlap")))
 
 
