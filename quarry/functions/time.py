@@ -25,6 +25,12 @@ def parse_minute_stamp(stamp: Column) -> Column:
     return F.when(stamp.rlike(MINUTE_STAMP_SHAPE), built)
 
 
+def parse_second_stamp(stamp: Column) -> Column:
+    """``dd_MM_yyyy_HH_mm_ss`` text to a TIMESTAMP_NTZ, null unless it names a real second."""
+    second = F.when(stamp.rlike(r"\A.{16}_[0-5][0-9]\z"), F.substring(stamp, 18, 2).cast("int"))
+    return parse_minute_stamp(F.substring(stamp, 1, 16)) + F.make_dt_interval(secs=second)
+
+
 def half_hour(ts: Column) -> Column:
     """0 for minutes 0-29 of an hour, 1 for minutes 30-59."""
     return F.when(F.minute(ts) >= 30, F.lit(1)).otherwise(F.lit(0))

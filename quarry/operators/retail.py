@@ -141,18 +141,12 @@ def fill_category_sales(category_table: DataFrame, receipts: DataFrame,
                     F.coalesce("sales_count", "counted", F.lit(0)).cast("bigint").alias("sales_count")))
 
 
-def extend_bridge(bridge: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to a sale -> product -> category bridge the categorised sales it lacks.
-
-    Rows already in the bridge are kept unchanged; a sale is added only when its
-    ``receipt_id`` is absent (an anti join), so a rerun adds nothing.
-    """
+def sales_not_in_bridge(bridge: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """The categorised sales that a sale -> product -> category bridge lacks, by ``receipt_id``."""
     sales = unique_sales(receipts, "product_id")
-    fresh = (sales.join(bridge.select("receipt_id"), "receipt_id", "left_anti")
-             .join(product_categories(products).select("product_id", "category_id"),
-                   "product_id", "inner")
-             .select("receipt_id", "product_id", "category_id"))
-    return bridge.select("receipt_id", "product_id", "category_id").unionByName(fresh)
+    return (sales.join(bridge.select("receipt_id"), "receipt_id", "left_anti")
+            .join(product_categories(products).select("product_id", "category_id"), "product_id")
+            .select("receipt_id", "product_id", "category_id"))
 
 
 def count_bridge_by_category(bridge: DataFrame) -> DataFrame:

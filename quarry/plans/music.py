@@ -109,6 +109,30 @@ def listener_top_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return top.join(titles, "track_id", "left").select("user_id", "rank", "track_id", "title", "plays", "score")
 
 
+def tracks_liked_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each track, the ``k`` other tracks that most of its fans also favour.
+
+    Each pair of tracks in a listener's favourites is counted once and summed before the shuffle; only
+    the counts are then turned both ways and ranked.
+    """
+    tracks = read_table(spark, data_dir, "tracks").select("track_id", "title")
+    liked = F.array_distinct(F.filter("favorites", lambda t: t.isNotNull()))
+    one = read_table(spark, data_dir, "listeners").select(liked.alias("liked")).select(
+        F.explode("liked").alias("one"), "liked")
+    pairs = (one.select("one", F.explode(F.filter("liked", lambda t: t > F.col("one"))).alias("other"))
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("shared_fans")))
+    for side in ("one", "other"):
+        pairs = pairs.join(tracks.select(F.col("track_id").alias(side)), side, "left_semi")
+    ways = F.array(F.struct(F.col("one").alias("track_id"), F.col("other").alias("liked_track_id")),
+                   F.struct(F.col("other").alias("track_id"), F.col("one").alias("liked_track_id")))
+    order = Window.partitionBy("track_id").orderBy(F.desc("shared_fans"), "liked_track_id")
+    best = (pairs.select(F.explode(ways).alias("way"), "shared_fans").select("way.*", "shared_fans")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    titles = tracks.select(F.col("track_id").alias("liked_track_id"), F.col("title").alias("liked_title"))
+    return best.join(titles, "liked_track_id").select("track_id", "rank", "liked_track_id", "liked_title",
+                                                      "shared_fans")
+
+
 def track_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-track listeners, plays and skips, also written as tab-separated lines."""
     report = track_totals(_listens(spark, data_dir)).select("track_id", "listeners", "plays", "skips")
@@ -379,3 +403,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC,
 LEFT JOIN tracks t ON t.track_id = p.track_id
 WHERE p.rank <= 10
 """
+
+TRACKS_LIKED_TOGETHER_SQL = """
+WITH fans AS (SELECT DISTINCT user_id, track_id
+              FROM (SELECT user_id, unnest(favorites) AS track_id FROM listeners) SEMI JOIN tracks USING (track_id)),
+pairs AS (SELECT a.track_id, b.track_id AS liked_track_id, count(*) AS shared_fans
+          FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.track_id <> b.track_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY shared_fans DESC, liked_track_id) AS rank
+           FROM pairs)
+SELECT r.track_id, CAST(rank AS INTEGER) AS rank, liked_track_id, t.title AS liked_title, shared_fans
+FROM ranked r JOIN tracks t ON t.track_id = liked_track_id WHERE rank <= 10
+"""

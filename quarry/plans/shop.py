@@ -16,9 +16,10 @@ from quarry.functions.time import MINUTE_STAMP_SHAPE, parse_minute_stamp
 from quarry.operators import retail
 from quarry.session import new_run_dir
 from quarry.sources.delimited import write_lines
-from quarry.sources.tables import read_table, write_parquet
+from quarry.sources.tables import read_or_empty, read_table, write_parquet
 
 SALES_COLUMNS = ("receipt_id", "sold_at", "store", "client_id", "product_id", "price")
+BRIDGE = "receipt_id bigint, product_id bigint, category_id bigint"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -124,20 +125,20 @@ def denormalize_category_sales(spark: SparkSession, data_dir: str,
     return write_parquet(retail.fill_category_sales(base, receipts, products), f"{run}/categories")
 
 
-def sale_category_bridge(spark: SparkSession, data_dir: str, bridge: DataFrame | None = None,
-                         out_dir: str | None = None) -> DataFrame:
+def sale_category_bridge(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """Extend the sale/product/category bridge with the sales it lacks.
 
-    ``bridge`` is the table of an earlier run (empty when absent).  Writes the
-    new bridge and the per-category counts read from it; returns the bridge.
+    ``bridge_dir`` is the folder of earlier runs; only missing sales are appended to its bridge.  Also
+    writes the per-category counts read from the bridge; returns the bridge.
     """
-    receipts, products = _tables(spark, data_dir)
-    if bridge is None:
-        bridge = spark.createDataFrame([], "receipt_id bigint, product_id bigint, category_id bigint")
-    run = new_run_dir(spark, "sale_category_bridge", out_dir)
-    stored = write_parquet(retail.extend_bridge(bridge, receipts, products), f"{run}/bridge")
-    write_parquet(retail.count_bridge_by_category(stored), f"{run}/category_counts")
-    return stored
+    bridge_dir = bridge_dir or new_run_dir(spark, "sale_category_bridge")
+    bridge = read_or_empty(spark, f"{bridge_dir}/bridge", BRIDGE)
+    missing = retail.sales_not_in_bridge(bridge, *_tables(spark, data_dir))
+    missing.write.mode("append").parquet(f"{bridge_dir}/bridge")
+    bridge = read_or_empty(spark, f"{bridge_dir}/bridge", BRIDGE)
+    write_parquet(retail.count_bridge_by_category(bridge),
+                  new_run_dir(spark, "category_counts", f"{bridge_dir}/category_counts"))
+    return bridge
 
 
 def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

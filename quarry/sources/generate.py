@@ -137,15 +137,16 @@ def _field_columns(fields: Sequence[Field], seed: int, row_key: Column) -> dict[
 
 
 def generate_records(spark: SparkSession, fields: Sequence[Field], rows: int, seed: int = 0,
-                     partitions: int | None = None) -> DataFrame:
-    """``rows`` records with one column per field, in field order.
+                     partitions: int | None = None, id_column: str | None = None) -> DataFrame:
+    """``rows`` records with one column per field, in field order, after ``id_column`` = 1..rows if named.
 
     ``partitions`` sets the parallelism of the range (default: Spark's default
     parallelism); it does not change the data.
     """
     base = spark.range(0, rows, numPartitions=partitions or spark.sparkContext.defaultParallelism)
     exprs = _field_columns(fields, seed, F.col("id"))
-    return base.select(*[expr.alias(name) for name, expr in exprs.items()])
+    ids = [(F.col("id") + 1).alias(id_column)] if id_column else []
+    return base.select(*ids, *[expr.alias(name) for name, expr in exprs.items()])
 
 
 def as_lines(records: DataFrame, sep: str = " ") -> DataFrame:

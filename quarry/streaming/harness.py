@@ -2,12 +2,9 @@
 
 * Sources: Parquet files read as a stream with an explicit schema, and
   delimited text lines split and cast as they arrive.
-* Sinks: ``KeyedTotalsSink`` is a merge-on-read table for running aggregates.
-  Each trigger appends the rows whose totals changed, tagged with the batch
-  id; readers keep the newest row per key.  A replayed batch writes the same
-  totals again, so replays after a restart cannot double count.
-* ``AdditiveSink`` holds per-trigger partial counts that readers sum; it
-  needs no streaming state, so late rows are never dropped.
+* Sinks: ``BatchTable`` is a merge-on-read table of running totals or of partial
+  counts.  Each trigger adds its own rows; replays after a restart cannot double
+  count, and the stored batches are merged regularly.
 * Runs: ``run`` starts a query with a checkpoint folder and either waits for
   an ``availableNow`` replay to finish or returns the running query.
 """
@@ -17,15 +14,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from quarry.sources.delimited import parse_delimited
+from quarry.sources.tables import read_or_empty
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOG = "number bigint, folder string"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
@@ -38,8 +36,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
 
 
 def delimited_stream(spark: SparkSession, path: str, schema: StructType | str, sep: str = " ",
-                     keep_malformed: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     keep_malformed: bool = False, max_files_per_trigger: int | None = None,
+                     trim_trailing: bool = True) -> DataFrame:
     """Delimited text lines arriving under ``path`` as a stream of typed records.
 
     New files in the folder are picked up per trigger (a file source replays
@@ -49,7 +47,7 @@ def delimited_stream(spark: SparkSession, path: str, schema: StructType | str, s
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return parse_delimited(reader.text(path), schema, sep, keep_malformed)
+    return parse_delimited(reader.text(path), schema, sep, keep_malformed, trim_trailing)
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -61,77 +59,71 @@ def use_disk_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-class KeyedTotalsSink:
-    """Merge-on-read table of running totals keyed by ``key``."""
+def newest(column: str) -> Column:
+    """Merge rule for running totals: the value of the latest batch holds."""
+    return F.max_by(column, "batch_id")
 
-    def __init__(self, path: str, key: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.key = list(key)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: append this trigger's changed totals."""
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.path))
+class BatchTable:
+    """A table that micro-batches add to and that readers see merged by ``key``.
 
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """Current totals: the newest row per key over all batches."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        try:
-            rows = spark.read.schema(StructType(list(schema.fields)).add("batch_id", LongType())) \
-                .parquet(self.path)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in self.key]
-        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v") if values else None
-        if newest is None:
-            return rows.select(*self.key).distinct()
-        latest = rows.groupBy(*self.key).agg(newest) if self.key else rows.agg(newest)
-        return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-class AdditiveSink:
-    """Partial counts per trigger, summed per key when read.
-
-    Each trigger aggregates only its own new rows (no streaming state, no
-    watermark), so a row counts in its own window however late it arrives.
-    Every write goes to a fresh attempt folder and is recorded in a commit
-    log afterwards; readers take one committed attempt per batch id.  A batch
-    replayed after a restart adds a second identical attempt that readers
-    ignore, and an attempt cut short before its commit row is never read.
+    ``merge`` gives the aggregate of a value column over all batches: ``newest`` for running totals,
+    ``F.sum`` for partial counts, which need no streaming state and so never drop a late row.
+
+    Every batch goes to a folder of its own and is logged afterwards.  A batch replayed after a restart
+    is logged twice, and readers take one of the two; a write cut short is never logged.  After every
+    ``merge_every`` batches the table is written out merged, so a read opens that many batches at most.
     """
 
-    def __init__(self, path: str, key: Sequence[str], values: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.values = list(values)
+    def __init__(self, path: str, key: Sequence[str], merge: Callable[[str], Column], merge_every: int = 50):
+        self.path, self.key, self.merge, self.merge_every = path.rstrip("/"), list(key), merge, merge_every
 
-    def write(self, partials: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        partials.write.mode("errorifexists").parquet(
-            f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
-        spark = partials.sparkSession
-        (spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-         .write.mode("append").parquet(f"{self.path}/commits"))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``foreachBatch`` callback: store one batch and return it read back."""
+        spark, era = batch.sparkSession, batch_id // self.merge_every
+        path = self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batches/{era}", batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            merged = self._merged(self._rows(spark, era, batch.schema))
+            self._store(merged.sortWithinPartitions(*self.key), "merged", era + 1)
+        return spark.read.schema(batch.schema).parquet(path)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """Sum of the committed partials per key."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        try:
-            commits = spark.read.parquet(f"{self.path}/commits")
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
-        chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        full = StructType(list(schema.fields)).add("batch_id", LongType()).add("attempt", StringType())
-        data = spark.read.schema(full).parquet(f"{self.path}/data")
-        kept = data.join(chosen, ["batch_id", "attempt"], "left_semi")
-        return (kept.groupBy(*self.key)
-                .agg(*[F.sum(v).cast(schema[v].dataType).alias(v) for v in self.values]))
+        """The current table; an empty one before the first batch."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self._merged(self._rows(spark, self._era(spark), schema)).select(*schema.fieldNames())
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """Number of the latest batch, -1 before the first."""
+        era = self._era(spark)
+        return max(self._logged(spark, f"batches/{era}"), default=era * self.merge_every - 1)
+
+    def _store(self, rows: DataFrame, kind: str, number: int) -> str:
+        path = f"{self.path}/{kind}/{number}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        (rows.sparkSession.createDataFrame([(number, path.rsplit("/", 1)[-1])], _LOG).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/log/{kind}"))
+        return path
+
+    def _era(self, spark: SparkSession) -> int:
+        """How often the table has been merged."""
+        return read_or_empty(spark, f"{self.path}/log/merged", _LOG).agg(F.max("number")).first()[0] or 0
+
+    def _logged(self, spark: SparkSession, kind: str, condition: str = "true") -> dict[int, str]:
+        """Folders by number, one for each; no more than the batches between two merges."""
+        log = read_or_empty(spark, f"{self.path}/log/{kind}", _LOG).where(condition)
+        return {r.number: f"{self.path}/{kind}/{r.folder}"
+                for r in log.groupBy("number").agg(F.min("folder").alias("folder")).collect()}
+
+    def _rows(self, spark: SparkSession, era: int, schema: StructType) -> DataFrame:
+        stored = StructType(list(schema.fields)).add("batch_id", LongType())
+        paths = [*self._logged(spark, "merged", f"number = {era}").values(),
+                 *self._logged(spark, f"batches/{era}").values()]
+        return spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = [self.merge(c).alias(c) for c in rows.columns if c not in (*self.key, "batch_id")]
+        out = rows.groupBy(*self.key).agg(*values, F.max("batch_id").alias("batch_id"))
+        return out.where(F.col("batch_id").isNotNull())  # without a key, no rows give one row of nulls
 
 
 def run(df: DataFrame, checkpoint: str, *, output_mode: str = "update",

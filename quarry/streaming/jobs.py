@@ -12,12 +12,14 @@ Every job comes in two forms:
 
 Windowed jobs keep no streaming state: each trigger appends the partial
 counts of its own rows and readers sum them, so a late row always counts in
-its own window and nothing is dropped.  Ranking happens on windows that are
-closed: at the end of a replay every window is.
+its own window and nothing is dropped.  What is published from these counts is
+worked out anew, each trigger, for the stretch of time that new rows touch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.events import inside_unit_circle, points, readings
 from quarry.functions.rules import is_card, session_seconds, valid_session
 from quarry.functions.text import HASHTAG_PATTERN, tag_tokens
+from quarry.functions.time import parse_second_stamp
 from quarry.plans.transit import fare_shares
 from quarry.session import new_run_dir
-from quarry.streaming.harness import AdditiveSink, KeyedTotalsSink, file_stream, run, use_disk_state
+from quarry.streaming.harness import (BatchTable, delimited_stream, file_stream, newest, run,
+                                      use_disk_state)
 
 PLAYS_SCHEMA = "user_id string, track_id string, start_s bigint, end_s bigint, arrived_at timestamp_ntz"
 TAPS_SCHEMA = "tapped_at timestamp_ntz, badge_id string, station string"
@@ -45,6 +49,14 @@ def _source(data_dir: str, table: str, source: str | None) -> str:
     return source or f"{data_dir.rstrip('/')}/{table}.[p]arquet"
 
 
+def _around(table: DataFrame, column: str, added: DataFrame, days: int = 1) -> DataFrame:
+    """Rows of ``table`` within ``days`` of the times in ``added``; the scan skips all others."""
+    slack = F.make_dt_interval(F.lit(days))
+    low, high = (F.lit(None if t is None else str(t)).cast("timestamp_ntz")
+                 for t in added.agg(F.min(column), F.max(column)).first())
+    return table.where(F.col(column).between(low - slack, high + slack))
+
+
 def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else new_run_dir(spark, name)
 
@@ -88,7 +100,7 @@ def start_listening_time(spark: SparkSession, source: str, state_dir: str, trigg
     plays = file_stream(spark, source, PLAYS_SCHEMA, max_files_per_trigger)
     totals = (plays.where(valid_session()).groupBy("track_id", "user_id")
               .agg(F.sum(session_seconds()).cast("bigint").alias("seconds")))
-    sink = KeyedTotalsSink(f"{state_dir}/counters", ["track_id", "user_id"])
+    sink = BatchTable(f"{state_dir}/counters", ["track_id", "user_id"], newest)
     return run(totals, f"{state_dir}/_checkpoints/counters", batch=sink.write_batch, trigger=trigger)
 
 
@@ -98,7 +110,7 @@ def stream_listening_time(spark: SparkSession, data_dir: str, source: str | None
     """Replay the session stream; returns the counter table (one row per track and user)."""
     state = _state(spark, "stream_listening_time", state_dir)
     start_listening_time(spark, _source(data_dir, "plays", source), state, trigger, max_files_per_trigger)
-    return KeyedTotalsSink(f"{state}/counters", ["track_id", "user_id"]).read(spark, LISTENING_TIME)
+    return BatchTable(f"{state}/counters", ["track_id", "user_id"], newest).read(spark, LISTENING_TIME)
 
 
 # -- Readings and points from events ----------------------------------------------
@@ -112,7 +124,7 @@ def start_running_max(spark: SparkSession, source: str, state_dir: str, trigger:
     use_disk_state(spark)
     reads = readings(file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger))
     maxima = reads.groupBy("place").agg(F.max("temperature").alias("max_temperature"))
-    sink = KeyedTotalsSink(f"{state_dir}/maxima", ["place"])
+    sink = BatchTable(f"{state_dir}/maxima", ["place"], newest)
     return run(maxima, f"{state_dir}/_checkpoints/maxima", batch=sink.write_batch, trigger=trigger)
 
 
@@ -121,7 +133,7 @@ def stream_running_max(spark: SparkSession, data_dir: str, source: str | None =
     """Replay the readings; returns the maximum per place."""
     state = _state(spark, "stream_running_max", state_dir)
     start_running_max(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    return KeyedTotalsSink(f"{state}/maxima", ["place"]).read(spark, RUNNING_MAX)
+    return BatchTable(f"{state}/maxima", ["place"], newest).read(spark, RUNNING_MAX)
 
 
 RATIO = "points bigint, inside bigint"
@@ -137,7 +149,7 @@ def start_ratio_cumulative(spark: SparkSession, source: str, state_dir: str, tri
     """Points and points inside the unit circle over the whole stream so far."""
     pts = points(file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger))
     totals = pts.agg(F.count(F.lit(1)).alias("points"), F.count_if(inside_unit_circle()).alias("inside"))
-    sink = KeyedTotalsSink(f"{state_dir}/totals", [])
+    sink = BatchTable(f"{state_dir}/totals", [], newest)
     return run(totals, f"{state_dir}/_checkpoints/totals", batch=sink.write_batch, trigger=trigger)
 
 
@@ -146,7 +158,7 @@ def stream_ratio_cumulative(spark: SparkSession, data_dir: str, source: str | No
     """Replay the points; returns ``points, inside, ratio`` over all of them."""
     state = _state(spark, "stream_ratio_cumulative", state_dir)
     start_ratio_cumulative(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    return _with_ratio(KeyedTotalsSink(f"{state}/totals", []).read(spark, RATIO))
+    return _with_ratio(BatchTable(f"{state}/totals", [], newest).read(spark, RATIO))
 
 
 def start_ratio_tumbling(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
@@ -157,13 +169,13 @@ def start_ratio_tumbling(spark: SparkSession, source: str, state_dir: str, trigg
     partial counts; the window totals are their sums, so a late point still
     lands in its own window.
     """
-    sink = AdditiveSink(f"{state_dir}/windows", ["window_start"], ["points", "inside"])
+    sink = BatchTable(f"{state_dir}/windows", ["window_start"], F.sum)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         partial = (points(batch).groupBy(F.window("ts", "10 seconds").alias("w"))
                    .agg(F.count(F.lit(1)).alias("points"), F.count_if(inside_unit_circle()).alias("inside"))
                    .select(F.col("w.start").alias("window_start"), "points", "inside"))
-        sink.write(partial, batch_id)
+        sink.write_batch(partial, batch_id)
 
     events = file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger)
     return run(events, f"{state_dir}/_checkpoints/windows", output_mode="append", batch=count,
@@ -175,7 +187,7 @@ def stream_ratio_tumbling(spark: SparkSession, data_dir: str, source: str | None
     """Replay the points; returns ``window_start, points, inside, ratio`` per window."""
     state = _state(spark, "stream_ratio_tumbling", state_dir)
     start_ratio_tumbling(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    sink = AdditiveSink(f"{state}/windows", ["window_start"], ["points", "inside"])
+    sink = BatchTable(f"{state}/windows", ["window_start"], F.sum)
     return _with_ratio(sink.read(spark, RATIO_WINDOWS))
 
 
@@ -192,7 +204,7 @@ def start_fare_mix(spark: SparkSession, source: str, state_dir: str, trigger: st
     taps = file_stream(spark, source, TAPS_SCHEMA, max_files_per_trigger)
     counts = (taps.where(F.col("badge_id").isNotNull()).groupBy("station")
               .agg(F.count(F.lit(1)).alias("taps"), F.count_if(is_card(F.col("badge_id"))).alias("cards")))
-    sink = KeyedTotalsSink(f"{state_dir}/stations", ["station"])
+    sink = BatchTable(f"{state_dir}/stations", ["station"], newest)
     return run(counts, f"{state_dir}/_checkpoints/stations", batch=sink.write_batch, trigger=trigger)
 
 
@@ -201,30 +213,53 @@ def stream_fare_mix(spark: SparkSession, data_dir: str, source: str | None = Non
     """Replay the gate entries; returns ticket and card percentages per station."""
     state = _state(spark, "stream_fare_mix", state_dir)
     start_fare_mix(spark, _source(data_dir, "badge_taps", source), state, None, max_files_per_trigger)
-    return fare_shares(KeyedTotalsSink(f"{state}/stations", ["station"]).read(spark, FARE_COUNTS))
+    return fare_shares(BatchTable(f"{state}/stations", ["station"], newest).read(spark, FARE_COUNTS))
 
 
-def start_occupancy_panes(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "30 seconds",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Entries per 30-second pane; each row is counted in one pane, not copied into 90 windows.
+RIDERS = "window_end timestamp_ntz, riders bigint"
+BOARD = RIDERS + ", busiest_station string, station_riders bigint"
+STATION_PANES = "pane_start timestamp_ntz, station string, entries bigint"
 
-    Each trigger appends the partial pane counts of its new rows, so late
-    entries still count in their own pane.
-    """
-    sink = AdditiveSink(f"{state_dir}/panes", ["pane_start"], ["entries"])
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.groupBy(F.window("tapped_at", "30 seconds").alias("w"))
+def start_occupancy(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "30 seconds",
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish the riders in the network every 30 seconds, correcting earlier figures for late entries."""
+    taps = file_stream(spark, source, TAPS_SCHEMA, max_files_per_trigger)
+    return _publish_panes(taps, state_dir, trigger, [], PANES, occupancy_from_panes)
+
+
+def _publish_panes(taps: DataFrame, state_dir: str, trigger: str | None, by: list[str], schema: str,
+                   figures: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
+    """Count entries per 30-second pane and publish ``figures`` of the days that new entries reach."""
+    panes = BatchTable(f"{state_dir}/panes", ["pane_start", *by], F.sum)
+    published = BatchTable(f"{state_dir}/riders", ["window_end"], newest)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        partial = (batch.groupBy(F.window("tapped_at", "30 seconds").alias("w"), *by)
                    .agg(F.count(F.lit(1)).alias("entries"))
-                   .select(F.col("w.start").alias("pane_start"), "entries"))
-        sink.write(partial, batch_id)
+                   .select(F.col("w.start").alias("pane_start"), *by, "entries"))
+        added = panes.write_batch(partial, batch_id)
+        near = _around(panes.read(batch.sparkSession, schema), "pane_start", added)
+        published.write_batch(figures(near, added), batch_id)
 
-    taps = file_stream(spark, source, TAPS_SCHEMA, max_files_per_trigger)
-    return run(taps, f"{state_dir}/_checkpoints/panes", output_mode="append", batch=count, trigger=trigger)
+    return run(taps, f"{state_dir}/_checkpoints/panes", output_mode="append", batch=publish, trigger=trigger)
+
+
+def _seconds(n: int) -> F.Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def occupancy_from_panes(panes: DataFrame, span_seconds: int = 45 * 60, step_seconds: int = 30) -> DataFrame:
-    """Riders at each step boundary ``t``: entries with ``t - span <= time < t``.
+def _reach(panes: DataFrame, span_seconds: int, step_seconds: int) -> DataFrame:
+    """The panes with the ``first`` and ``last`` instant that they count for, on each ``day`` of these."""
+    first = F.col("pane_start") + _seconds(step_seconds)
+    last = F.col("pane_start") + _seconds(span_seconds)
+    days = F.array_distinct(F.array(*[at.cast("date").cast("timestamp_ntz") for at in (first, last)]))
+    return panes.select("*", first.alias("first"), last.alias("last"), F.explode(days).alias("day"))
+
+
+def occupancy_from_panes(panes: DataFrame, added: DataFrame | None = None, by: Sequence[str] = (),
+                         span_seconds: int = 45 * 60, step_seconds: int = 30) -> DataFrame:
+    """Riders at each step boundary ``t``: entries with ``t - span <= time < t``, for each of ``by``.
 
     A sweep instead of copying every pane into ``span / step`` windows: a
     pane starting at ``s`` counts for ``t`` in ``[s + step, s + span]``, so it
@@ -232,32 +267,27 @@ def occupancy_from_panes(panes: DataFrame, span_seconds: int = 45 * 60, step_sec
     ``s + span``.  The running level is a window sum per calendar day (each
     pane also joins the next day when its reach crosses midnight), so a
     window never holds more than a day of panes whatever the data volume.
-    Only the instants where the level is positive are generated.
+    Only the instants where the level is positive are generated, and only on
+    the days that the panes ``added`` reach, if given.
     """
-    def seconds(n: int) -> F.Column:
-        return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
-
-    def day(at: F.Column) -> F.Column:
-        return at.cast("date").cast("timestamp_ntz")
-
-    step, one_day = seconds(step_seconds), F.make_dt_interval(F.lit(1))
-    first = F.col("pane_start") + step
-    last = F.col("pane_start") + seconds(span_seconds)
-    reach = panes.select("entries", first.alias("first"), last.alias("last"),
-                         F.explode(F.array_distinct(F.array(day(first), day(last)))).alias("day"))
-    events = (reach.select("day", F.col("first").alias("at"), F.col("entries").alias("delta"))
-              .unionByName(reach.select("day", (F.col("last") + step).alias("at"),
+    step, one_day = _seconds(step_seconds), F.make_dt_interval(F.lit(1))
+    reach = _reach(panes, span_seconds, step_seconds)
+    if added is not None:
+        days = _reach(added, span_seconds, step_seconds).select("day").distinct()
+        reach = reach.join(days, "day", "left_semi")
+    events = (reach.select("day", *by, F.col("first").alias("at"), F.col("entries").alias("delta"))
+              .unionByName(reach.select("day", *by, (F.col("last") + step).alias("at"),
                                         (-F.col("entries")).alias("delta")))
-              .groupBy("day", "at").agg(F.sum("delta").alias("delta")))
-    order = Window.partitionBy("day").orderBy("at")
+              .groupBy("day", *by, "at").agg(F.sum("delta").alias("delta")))
+    order = Window.partitionBy("day", *by).orderBy("at")
     levels = events.select(
-        "day", "at",
+        "day", *by, "at",
         F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("riders"),
         F.lead("at").over(order).alias("next_at"))
     lo = F.greatest(F.col("at"), F.col("day"))
     hi = F.least(F.coalesce(F.col("next_at"), F.col("day") + one_day), F.col("day") + one_day)
     return (levels.where((F.col("riders") > 0) & (lo < hi))
-            .select(F.explode(F.sequence(lo, hi - step, step)).alias("window_end"),
+            .select(F.explode(F.sequence(lo, hi - step, step)).alias("window_end"), *by,
                     F.col("riders").cast("bigint").alias("riders")))
 
 
@@ -265,26 +295,69 @@ def stream_occupancy(spark: SparkSession, data_dir: str, source: str | None = No
                      state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the gate entries; returns riders in the network every 30 seconds."""
     state = _state(spark, "stream_occupancy", state_dir)
-    start_occupancy_panes(spark, _source(data_dir, "badge_taps", source), state, None, max_files_per_trigger)
-    sink = AdditiveSink(f"{state}/panes", ["pane_start"], ["entries"])
-    return occupancy_from_panes(sink.read(spark, PANES))
+    start_occupancy(spark, _source(data_dir, "badge_taps", source), state, None, max_files_per_trigger)
+    return BatchTable(f"{state}/riders", ["window_end"], newest).read(spark, RIDERS)
+
+
+def start_metro_board(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "30 seconds",
+                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Follow a folder of gate log lines and publish riders and busiest station every 30 seconds.
+
+    A line holds the second of the entry (``dd_MM_yyyy_HH_mm_ss``), the badge and the station, one space
+    between them.  Any other line goes to the quarantine.
+    """
+    lines = delimited_stream(spark, source, "stamp string, badge_id string, station string", keep_malformed=True,
+                             max_files_per_trigger=max_files_per_trigger, trim_trailing=False)
+    at = parse_second_stamp(F.col("stamp"))
+    valid = F.coalesce(~F.col("_malformed") & at.isNotNull() & (F.col("badge_id") != "") & (F.col("station") != ""),
+                       F.lit(False))
+    taps = lines.where(valid).select(at.alias("tapped_at"), "station")
+    return [_publish_panes(taps, state_dir, trigger, ["station"], STATION_PANES, _board),
+            run(lines.where(~valid).select("_line"), f"{state_dir}/_checkpoints/quarantine", output_mode="append",
+                sink_path=f"{state_dir}/quarantine", trigger=trigger)]
+
+
+def _board(panes: DataFrame, added: DataFrame) -> DataFrame:
+    busiest = F.min(F.struct((-F.col("riders")).alias("fewer"), "station"))
+    return (occupancy_from_panes(panes, added, ["station"]).groupBy("window_end")
+            .agg(F.sum("riders").alias("riders"), busiest.alias("top"))
+            .select("window_end", "riders", F.col("top.station").alias("busiest_station"),
+                    (-F.col("top.fewer")).alias("station_riders")))
+
+
+def metro_board(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The board as published so far.
+
+    Instants up to 45 minutes after the last entry are there too, with the riders known by now.
+    """
+    return BatchTable(f"{state_dir}/riders", ["window_end"], newest).read(spark, BOARD)
+
+
+def live_metro_board(spark: SparkSession, source: str, state_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a folder of gate log lines; returns the board of every 30 seconds with riders."""
+    state = _state(spark, "live_metro_board", state_dir)
+    start_metro_board(spark, source, state, None, max_files_per_trigger)
+    return metro_board(spark, state)
 
 
 # -- Posts ------------------------------------------------------------------------------
 
 TAG_WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, tag string, count bigint"
-TAG_TOTALS = "tag string, count bigint"
+CHARTS = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string, count bigint"
+TOP = 10
 
 
 def start_tag_windows(spark: SparkSession, source: str, state_dir: str, length: str, slide: str | None = None,
                       trigger: str | None = None, pattern: str = HASHTAG_PATTERN,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Tag counts per event-time window (tumbling, or sliding by ``slide``).
+    """Count tags per event-time window (tumbling, or sliding by ``slide``) and publish each window's top ten.
 
-    Each trigger appends the partial counts of its new posts; late posts add
-    to their own windows whenever they arrive.
+    Each trigger appends the partial counts of its new posts and ranks the
+    windows they touch anew, so late posts correct a published chart.
     """
-    sink = AdditiveSink(f"{state_dir}/tag_counts", ["window_start", "window_end", "tag"], ["count"])
+    counts = BatchTable(f"{state_dir}/tag_counts", ["window_start", "window_end", "tag"], F.sum)
+    charts = _charts(state_dir)
     window = F.window("posted_at", length, slide) if slide else F.window("posted_at", length)
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -292,45 +365,61 @@ def start_tag_windows(spark: SparkSession, source: str, state_dir: str, length:
         partial = (tags.groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            "tag", "count"))
-        sink.write(partial, batch_id)
+        added = counts.write_batch(partial, batch_id)
+        near = _around(counts.read(batch.sparkSession, TAG_WINDOWS), "window_start", added, days=0)
+        touched = near.join(added.select("window_start").distinct(), "window_start", "left_semi")
+        charts.write_batch(rank_tags(touched), batch_id)
 
     posts = file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
     return run(posts, f"{state_dir}/_checkpoints/tag_counts", output_mode="append", batch=count,
                trigger=trigger)
 
 
-def rank_closed_windows(counts: DataFrame, closed_before=None, top: int = 10) -> DataFrame:
-    """The ``top`` tags of every window that ends no later than ``closed_before``.
+def _charts(state_dir: str) -> BatchTable:
+    return BatchTable(f"{state_dir}/charts", ["window_start", "window_end", "rank"], newest)
 
-    Count descending, then tag ascending by code point.  Without a bound every
-    window is taken, which is right once the input is exhausted.  The window
-    function is partitioned by window, so each window is ranked on its own.
-    """
-    if closed_before is not None:
-        counts = counts.where(F.col("window_end") <= F.lit(closed_before))
-    order = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("tag").asc())
-    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .withColumn("rank", F.col("rank").cast("int")))
+
+def rank_tags(counts: DataFrame, top: int = TOP) -> DataFrame:
+    """The ``top`` tags of every window: count descending, then tag ascending by code point."""
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.col("count").desc(), F.col("tag").asc())
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
-def top_tags_so_far(spark: SparkSession, state_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` tags of every window that has closed while ``start_tag_windows`` goes on.
+def top_tags_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The charts of the windows that are over while ``start_tag_windows`` goes on.
 
-    A window is closed once a post of a window after its end has come in.
+    A window is over once a tag of a window after its end has come in.
     """
-    sink = AdditiveSink(f"{state_dir}/tag_counts", ["window_start", "window_end", "tag"], ["count"])
-    counts = sink.read(spark, TAG_WINDOWS)
-    newest = counts.agg(F.max("window_start")).scalar()
-    return rank_closed_windows(counts.where(F.col("window_end") <= newest), top=top)
+    charts = _charts(state_dir).read(spark, CHARTS)
+    newest_start = charts.agg(F.max("window_start")).scalar()
+    return charts.where(F.col("window_end") <= newest_start)
+
+
+def with_previous_rank(charts: DataFrame, slide_seconds: int = 10) -> DataFrame:
+    """Adds each tag's rank in the chart ``slide_seconds`` before, null if it was not in it."""
+    before = charts.select((F.col("window_end") + _seconds(slide_seconds)).alias("window_end"), "tag",
+                           F.col("rank").alias("previous_rank"))
+    return charts.join(before, ["window_end", "tag"], "left")
 
 
 def _tag_windows(spark: SparkSession, data_dir: str, name: str, length: str, slide: str | None,
-                 source: str | None, state_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
+                 source: str | None, state_dir: str | None, max_files_per_trigger: int | None,
+                 pattern: str = HASHTAG_PATTERN) -> DataFrame:
     state = _state(spark, name, state_dir)
-    start_tag_windows(spark, _source(data_dir, "posts", source), state, length, slide, None,
-                      max_files_per_trigger=max_files_per_trigger)
-    sink = AdditiveSink(f"{state}/tag_counts", ["window_start", "window_end", "tag"], ["count"])
-    return rank_closed_windows(sink.read(spark, TAG_WINDOWS))
+    start_tag_windows(spark, _source(data_dir, "posts", source), state, length, slide, None, pattern,
+                      max_files_per_trigger)
+    return _charts(state).read(spark, CHARTS)
+
+
+def live_hashtag_chart(spark: SparkSession, data_dir: str, source: str | None = None,
+                       state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay the posts; every ten seconds the top ten tags of the last 30, with their ranks before.
+
+    While ``start_tag_windows`` runs, ``with_previous_rank(top_tags_so_far(...))`` reads the same charts.
+    """
+    charts = _tag_windows(spark, data_dir, "live_hashtag_chart", "30 seconds", "10 seconds", source, state_dir,
+                          max_files_per_trigger)
+    return with_previous_rank(charts).select("window_end", "rank", "tag", "count", "previous_rank")
 
 
 def stream_top_hashtags_tumbling(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -343,44 +432,58 @@ def stream_top_hashtags_tumbling(spark: SparkSession, data_dir: str, source: str
 
 
 def stream_top_hashtags_sliding(spark: SparkSession, data_dir: str, source: str | None = None,
-                                state_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                state_dir: str | None = None, max_files_per_trigger: int | None = None,
+                                pattern: str = HASHTAG_PATTERN) -> DataFrame:
     """Replay the posts; the top ten tags of every 30-second window, one every 10 seconds."""
     ranked = _tag_windows(spark, data_dir, "stream_top_hashtags_sliding", "30 seconds", "10 seconds",
-                          source, state_dir, max_files_per_trigger)
+                          source, state_dir, max_files_per_trigger, pattern)
     return ranked.select("window_start", "window_end", "rank", "tag", "count")
 
 
-def start_tag_totals(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
+# Items that a frequency sketch tracks.  Counts are off by 3.5 / 2**19 of all tokens at most, which is below
+# a hundredth of the count of any tag with a thousandth of the tokens.
+TRACKED_TAGS = 390_000
+TAG_SKETCH = ("tokens bigint, sketch struct<sketch: binary, maxItemsTracked: int, itemDataType: string,"
+              " itemDataTypeDDL: string>")
+
+
+def _tag_sketch(state_dir: str) -> BatchTable:
+    def merge(column: str) -> F.Column:
+        return F.sum(column) if column == "tokens" else F.expr(f"approx_top_k_combine({column}, {TRACKED_TAGS})")
+
+    return BatchTable(f"{state_dir}/tag_sketch", [], merge)
+
+
+def start_tag_sketch(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running count of every tag over the whole stream, in the disk-backed state store."""
-    use_disk_state(spark)
+    """Sketch how often each tag occurs; a sketch has a bounded size however many tags there are."""
+    sketches = _tag_sketch(state_dir)
+
+    def sketch(batch: DataFrame, batch_id: int) -> None:
+        tags = batch.select(F.explode(tag_tokens(F.col("text"))).alias("tag"))
+        sketches.write_batch(tags.agg(F.count(F.lit(1)).alias("tokens"), F.expr(
+            f"approx_top_k_accumulate(tag, {TRACKED_TAGS})").alias("sketch")), batch_id)
+
     posts = file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    counts = (posts.select(F.explode(tag_tokens(F.col("text"))).alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("count")))
-    sink = KeyedTotalsSink(f"{state_dir}/tag_totals", ["tag"])
-    return run(counts, f"{state_dir}/_checkpoints/tag_totals", batch=sink.write_batch, trigger=trigger)
+    return run(posts, f"{state_dir}/_checkpoints/tag_sketch", output_mode="append", batch=sketch, trigger=trigger)
 
 
-def frequent_tags(totals: DataFrame, support: float = 0.001) -> DataFrame:
-    """Tags holding at least ``support`` of all tag tokens, with their counts."""
-    n = totals.agg(F.sum("count")).scalar()
-    return (totals.where(F.col("count") >= F.lit(support) * n)
-            .select("tag", F.col("count").cast("double").alias("est_count")))
+def frequent_tags(spark: SparkSession, state_dir: str, support: float = 0.001) -> DataFrame:
+    """Tags with at least ``support`` of all tag tokens so far, with their estimated counts."""
+    most = min(TRACKED_TAGS, int(2 / support))
+    return (_tag_sketch(state_dir).read(spark, TAG_SKETCH)
+            .select("tokens", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+            .where(F.col("count") >= F.lit(support) * F.col("tokens"))
+            .select(F.col("item").alias("tag"), F.col("count").cast("double").alias("est_count")))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, source: str | None = None,
                         state_dir: str | None = None, support: float = 0.001,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the posts; the tags with at least ``support`` of all tag tokens.
-
-    The per-tag counts live in the RocksDB state store on disk, so executor
-    memory stays bounded whatever the number of distinct tags, and the counts
-    are exact, which is within any error bound.
-    """
+    """Replay the posts; the tags with at least ``support`` of all tag tokens, estimated in bounded memory."""
     state = _state(spark, "approx_top_hashtags", state_dir)
-    start_tag_totals(spark, _source(data_dir, "posts", source), state, None, max_files_per_trigger)
-    return frequent_tags(KeyedTotalsSink(f"{state}/tag_totals", ["tag"]).read(spark, TAG_TOTALS), support)
+    start_tag_sketch(spark, _source(data_dir, "posts", source), state, None, max_files_per_trigger)
+    return frequent_tags(spark, state, support)
 
 
 # -- Final results stated in SQL (DuckDB dialect) over the raw tables. ----------------
@@ -465,3 +568,9 @@ APPROX_TOP_HASHTAGS_SQL = f"""
 WITH c AS (SELECT tag, count(*) AS n FROM {_TAGS_SQL} GROUP BY tag)
 SELECT tag, CAST(n AS DOUBLE) AS est_count FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)
 """
+
+LIVE_HASHTAG_CHART_SQL = f"""
+WITH charts AS ({STREAM_TOP_HASHTAGS_SLIDING_SQL})
+SELECT c.window_end, c.rank, c.tag, c.count, b.rank AS previous_rank
+FROM charts c LEFT JOIN charts b ON b.tag = c.tag AND b.window_end = c.window_end - INTERVAL 10 SECOND
+"""

@@ -18,6 +18,7 @@ CASES = [
     (music.listens_skips_by_track, music.LISTENS_SKIPS_BY_TRACK_SQL),
     (music.track_report, music.TRACK_REPORT_SQL),
     (music.hit_parade, music.HIT_PARADE_SQL),
+    (music.tracks_liked_together, music.TRACKS_LIKED_TOGETHER_SQL),
     (music.increment_counters, music.INCREMENT_COUNTERS_SQL),
     (music.avg_fan_age_by_artist, music.AVG_FAN_AGE_BY_ARTIST_SQL),
     (music.track_ranking_by_time, music.TRACK_RANKING_BY_TIME_SQL),

@@ -53,11 +53,20 @@ def test_category_fill_is_idempotent(spark):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-def test_bridge_rerun_adds_nothing(spark):
+def test_bridge_rerun_adds_nothing(spark, tmp_path):
     folder = data_dir("sf0.001")
-    first = shop.sale_category_bridge(spark, folder)
-    second = shop.sale_category_bridge(spark, folder, bridge=first)
-    assert first.count() == second.count()
+    first = shop.sale_category_bridge(spark, folder, str(tmp_path)).count()
+    assert first == shop.sale_category_bridge(spark, folder, str(tmp_path)).count() > 0
+
+
+def test_bridge_keeps_the_rows_it_has(spark, tmp_path):
+    # A made-up category for a receipt that the log also has.
+    folder = data_dir("sf0.001")
+    receipt = duckdb_rows(f"SELECT min(receipt_id) FROM ({shop.SALE_CATEGORY_BRIDGE_SQL})", folder)[0][0]
+    spark.createDataFrame([(receipt, 1, -7)], shop.BRIDGE).write.parquet(str(tmp_path / "bridge"))
+    bridge = shop.sale_category_bridge(spark, folder, str(tmp_path))
+    assert [r.category_id for r in bridge.where(F.col("receipt_id") == receipt).collect()] == [-7]
+    assert bridge.count() == len(duckdb_rows(shop.SALE_CATEGORY_BRIDGE_SQL, folder))
 
 
 def test_star_join_laws(spark):

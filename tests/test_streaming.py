@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import stats, transit
 from quarry.streaming import jobs
+from quarry.streaming.harness import BatchTable, newest
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -20,6 +22,7 @@ CASES = [
     (jobs.stream_top_hashtags_tumbling, jobs.STREAM_TOP_HASHTAGS_TUMBLING_SQL),
     (jobs.stream_top_hashtags_sliding, jobs.STREAM_TOP_HASHTAGS_SLIDING_SQL),
     (jobs.approx_top_hashtags, jobs.APPROX_TOP_HASHTAGS_SQL),
+    (jobs.live_hashtag_chart, jobs.LIVE_HASHTAG_CHART_SQL),
 ]
 
 
@@ -54,6 +57,10 @@ def _stage(files, staging, source, upto):
     (jobs.plays_stream_ingest, "plays", jobs.PLAYS_STREAM_INGEST_SQL),
     (jobs.stream_top_hashtags_tumbling, "posts", jobs.STREAM_TOP_HASHTAGS_TUMBLING_SQL),
     (jobs.stream_occupancy, "badge_taps", jobs.STREAM_OCCUPANCY_SQL),
+    (jobs.stream_running_max, "events", jobs.STREAM_RUNNING_MAX_SQL),
+    (jobs.stream_ratio_cumulative, "events", jobs.STREAM_RATIO_CUMULATIVE_SQL),
+    (jobs.live_hashtag_chart, "posts", jobs.LIVE_HASHTAG_CHART_SQL),
+    (jobs.approx_top_hashtags, "posts", jobs.APPROX_TOP_HASHTAGS_SQL),
 ])
 def test_restart_neither_loses_nor_repeats(spark, tmp_path, job, table, sql):
     folder = data_dir("odd")
@@ -97,3 +104,42 @@ def test_delimited_stream_equals_batch_scan(spark, tmp_path):
                                                    keep_malformed=True).collect())
     assert got == want
     assert sorted(r[0] for r in got if not r[3]) == [1, 2, 5]
+
+
+@pytest.mark.parametrize("rule,expected", [(newest, {"a": 7, "b": 1}), (F.sum, {"a": 28, "b": 1})])
+def test_batches_are_merged_regularly(spark, tmp_path, rule, expected):
+    table = BatchTable(str(tmp_path), ["k"], rule, merge_every=3)
+    assert table.read(spark, "k string, n bigint").isEmpty() and table.last_batch(spark) == -1
+    for batch in range(8):
+        rows = [("a", batch)] + [("b", 1)] * (batch == 1)
+        for _ in range(1 + (batch in (2, 4))):  # a batch may be replayed, also the one that merges
+            table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), batch)
+    assert {r.k: r.n for r in table.read(spark, "k string, n bigint").collect()} == expected
+    assert table.last_batch(spark) == 7
+    assert len(table.read(spark, "k string, n bigint").inputFiles()) <= 3 * 4
+
+
+def test_open_windows_are_not_in_the_running_chart(spark, tmp_path):
+    # Made-up posts.
+    posts = [("2024-01-01 00:00:01", "#tag1"), ("2024-01-01 00:00:31", "#tag2")]
+    spark.createDataFrame(posts, "posted_at string, text string").select(
+        F.col("posted_at").cast("timestamp_ntz"), "text").write.parquet(str(tmp_path / "posts"))
+    jobs.start_tag_windows(spark, str(tmp_path / "posts"), str(tmp_path / "state"), "30 seconds", "10 seconds")
+    chart = jobs.with_previous_rank(jobs.top_tags_so_far(spark, str(tmp_path / "state")))
+    got = sorted((str(r.window_end)[-8:], r["rank"], r.tag, r.previous_rank) for r in chart.collect())
+    assert got == [("00:00:10", 1, "#tag1", None), ("00:00:20", 1, "#tag1", 1), ("00:00:30", 1, "#tag1", 1)]
+
+
+def test_late_line_corrects_the_board_and_bad_lines_are_set_aside(spark, tmp_path):
+    # Made-up gate log: the second file is late, and has a short line and one that names no real second.
+    log, state = tmp_path / "log", str(tmp_path / "state")
+    log.mkdir()
+    (log / "1.txt").write_text("01_03_2024_23_50_10 1 north\n01_03_2024_23_50_11 2 south\n")
+    jobs.live_metro_board(spark, str(log), state)
+    (log / "2.txt").write_text("01_03_2024_23_40_00 3 south\n01_03_2024_23_40_00 south\n01_03_2024_23_40_60 4 south\n")
+    board = {str(r.window_end): tuple(r)[1:] for r in jobs.live_metro_board(spark, str(log), state).collect()}
+    assert board["2024-03-01 23:40:30"] == (1, "south", 1)
+    assert board["2024-03-01 23:50:30"] == (3, "south", 2)
+    assert board["2024-03-02 00:25:30"] == (2, "north", 1)  # a tie goes to the first name
+    assert max(board) == "2024-03-02 00:35:00" and len(board) == 110
+    assert spark.read.parquet(f"{state}/quarantine").count() == 2
