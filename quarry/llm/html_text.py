@@ -3,7 +3,8 @@
 A page is parsed into a tree.  Every node gets a density: characters per tag, lowered for link text and
 link tags.  The subtree whose children have the largest sum of densities holds the article; further
 subtrees count as content if they are at least as dense as the sparsest node between that one and the
-body.  Parts that are marked as something else (menus, adverts, forms, comments) are left out first.
+body, or if their children's sum reaches the density of a usual paragraph.  Parts that are marked as
+something else (menus, adverts, forms, comments) are left out first.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ _ASIDE = re.compile(
 
 class _Node:
     __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags",
-                 "density", "total")
+                 "in_link", "density", "total")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -110,21 +111,23 @@ def _kept_nodes(root: _Node) -> list[_Node]:
 
 def _measure(nodes: list[_Node]) -> None:
     """Set each node's density and the sum of its children's densities."""
+    for node in nodes:
+        node.in_link = node.tag == "a" or bool(node.parent and node.parent.in_link)
     for node in reversed(nodes):
         kids = [p for p in node.parts if isinstance(p, _Node) and not p.dropped]
         own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         node.chars = own + sum(k.chars for k in kids)
-        node.tags = len(kids) + sum(k.tags for k in kids)
-        link = node.tag == "a"
-        node.link_chars = node.chars if link else sum(k.link_chars for k in kids)
-        node.link_tags = link + sum(k.link_tags for k in kids)
+        node.tags = sum(k.tags + (k.tag != "br") for k in kids)
+        node.link_chars = node.chars if node.in_link else sum(k.link_chars for k in kids)
+        node.link_tags = (node.tag == "a") + sum(k.link_tags for k in kids)
     page_chars, page_links = max(1, nodes[0].chars), nodes[0].link_chars
     for node in reversed(nodes):
         chars, tags, links = node.chars, max(1, node.tags), max(1, node.link_chars)
         plain = max(1, chars - node.link_chars)
-        base = math.log(chars / plain * node.link_chars + page_links / page_chars * chars + math.e)
+        # Without links the base is e, so that pages and parts without any are compared as well.
+        base = math.log(chars / plain * node.link_chars + page_links / page_chars * chars + math.e ** math.e)
         ratio = max(1.0, chars / links * tags / max(1, node.link_tags))
-        node.density = chars / tags * math.log(ratio) / math.log(base) if base > 1.0 and chars else 0.0
+        node.density = chars / tags * math.log(ratio) / math.log(base)
         node.total = sum(p.density for p in node.parts if isinstance(p, _Node) and not p.dropped)
 
 
@@ -133,19 +136,28 @@ def _content(nodes: list[_Node]) -> set[_Node]:
     best = max(nodes, key=lambda n: n.total)
     if not best.total:
         return {nodes[0]}  # text without tags
-    threshold, node = best.density, best
-    while node:
-        threshold, node = min(threshold, node.density), node.parent
-    chosen, above = {best}, set()
-    node = best.parent
+    dense = [p.density for p in best.parts if isinstance(p, _Node) and not p.dropped and p.density]
+    usual, node = sum(dense) / len(dense), best
+    while node and node.tag != "article":
+        node = node.parent
+    best = node or best  # an article element is whole, with its headline and short parts
+    threshold, above, node = best.density, set(), best.parent
     while node:
+        threshold = min(threshold, node.density)
         above.add(node)
         node = node.parent
+    chosen = {best}
     for node in nodes:
         if node.parent in above and node not in above and node.tag in _BLOCKS:
-            if node.density >= threshold:
+            if node.density >= threshold or node.total >= usual:
                 chosen.add(node)
-    return chosen
+    headline = _headline(nodes)
+    return chosen | {headline} if headline else chosen
+
+
+def _headline(nodes: list[_Node]) -> _Node | None:
+    """The first h1 element with text outside links; a site's name is mostly a link."""
+    return next((n for n in nodes if n.tag == "h1" and n.chars > n.link_chars), None)
 
 
 def _text(root: _Node, chosen: set[_Node]) -> str:

@@ -24,6 +24,18 @@ def test_article_is_found_among_other_parts():
         assert html_text.main_text(page) == TEXT
 
 
+def test_unlabelled_parts_of_pages_without_links_are_left_out():
+    advert = "<div>Our new shoes are in the shops now.</div>"
+    paragraphs = [f"Paragraph {i} tells {'a little more of ' * (4 + i % 3)}the story." for i in range(8)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    for page in (f"{advert}<article>{body}</article>", f"<div>{body}</div>{advert}", f"<div><div>{body}</div>{advert}</div>"):
+        assert html_text.main_text(page) == " ".join(paragraphs)
+    # A headline and a shorter section beside the densest one belong to the article.
+    parts = f"<h1>News</h1><section>{body}</section><section><p>{paragraphs[0]}</p><p>Then it</p><p>{paragraphs[1]}</p>"
+    assert html_text.main_text(parts + paragraphs[2] + "</section>" + advert) == " ".join(
+        ["News", *paragraphs, paragraphs[0], "Then it", *paragraphs[1:3]])
+
+
 def test_text_of_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<br><div></div>") == ""
     assert html_text.main_text("no tags at&nbsp;all") == "no tags at all"
