@@ -4,7 +4,8 @@ A page is parsed into a tree.  Every node gets a density: characters per tag, lo
 link tags.  The subtree whose children have the largest sum of densities holds the article; further
 subtrees count as content if they are at least as dense as the sparsest node between that one and the
 body, or if their children's sum reaches the density of a usual paragraph.  Parts that are marked as
-something else (menus, adverts, forms, comments) are left out first.
+something else (menus, adverts, forms, comments) are left out first.  Bare text beside blocks or line
+breaks counts as a block of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ _ASIDE = re.compile(
 
 class _Node:
     __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags",
-                 "in_link", "density", "total")
+                 "in_link", "block", "density", "total")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -94,6 +96,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _wrap_runs(_kept_nodes(tree.root))
     nodes = _kept_nodes(tree.root)
     _measure(nodes)
     return " ".join(_text(tree.root, _content(nodes)).split())
@@ -109,6 +112,31 @@ def _kept_nodes(root: _Node) -> list[_Node]:
     return nodes
 
 
+def _wrap_runs(nodes: list[_Node]) -> None:
+    """Put each run of text and inline elements that stands beside blocks into a nameless block."""
+    for node in reversed(nodes):
+        kids = [p for p in node.parts if isinstance(p, _Node)]
+        node.block = node.tag in _BLOCKS or any(k.block for k in kids if not k.dropped)
+        if not any(_is_block(k) for k in kids):
+            continue
+        parts: list[str | _Node] = []
+        for is_block, run in groupby(node.parts, lambda p: isinstance(p, _Node) and _is_block(p)):
+            run = list(run)
+            if not is_block and any(isinstance(p, _Node) or p.strip() for p in run):
+                block = _Node("", node, False)
+                block.parts, block.block = run, True
+                for part in run:
+                    if isinstance(part, _Node):
+                        part.parent = block
+                run = [block]
+            parts += run
+        node.parts = parts
+
+
+def _is_block(node: _Node) -> bool:
+    return node.tag in _BLOCKS if node.dropped else node.block
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Set each node's density and the sum of its children's densities."""
     for node in nodes:
@@ -117,7 +145,7 @@ def _measure(nodes: list[_Node]) -> None:
         kids = [p for p in node.parts if isinstance(p, _Node) and not p.dropped]
         own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         node.chars = own + sum(k.chars for k in kids)
-        node.tags = sum(k.tags + (k.tag != "br") for k in kids)
+        node.tags = sum(k.tags + (k.tag not in ("", "br")) for k in kids)
         node.link_chars = node.chars if node.in_link else sum(k.link_chars for k in kids)
         node.link_tags = (node.tag == "a") + sum(k.link_tags for k in kids)
     page_chars, page_links = max(1, nodes[0].chars), nodes[0].link_chars
@@ -148,7 +176,7 @@ def _content(nodes: list[_Node]) -> set[_Node]:
         node = node.parent
     chosen = {best}
     for node in nodes:
-        if node.parent in above and node not in above and node.tag in _BLOCKS:
+        if node.parent in above and node not in above and node.block:
             if node.density >= threshold or node.total >= usual:
                 chosen.add(node)
     headline = _headline(nodes)

@@ -36,6 +36,16 @@ def test_unlabelled_parts_of_pages_without_links_are_left_out():
         ["News", *paragraphs, paragraphs[0], "Then it", *paragraphs[1:3]])
 
 
+def test_bare_text_beside_blocks_is_kept():
+    lines = [f"Line {i} of the story goes on {'and on ' * (8 + i % 4)}until it ends." for i in range(30)]
+    items = [f"Point {i} is a short one in a short list." for i in range(4)]
+    points = f"<ul>{''.join(f'<li>{i}</li>' for i in items)}</ul>"
+    bare = "<br>".join(lines).replace("Line 7 of", "<a href=/7>Line 7</a> <i>of</i>")
+    for page in (f"<div>{bare}{points}</div>", f"<font>{bare}{points}</font>", f"{bare}<div>{points}</div>"):
+        assert html_text.main_text(page) == " ".join(lines + items)
+    assert html_text.main_text(f"<div>{' '.join(lines)}{points}</div>") == " ".join(lines + items)
+
+
 def test_text_of_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<br><div></div>") == ""
     assert html_text.main_text("no tags at&nbsp;all") == "no tags at all"
