@@ -25,24 +25,31 @@ _BLOCKS = frozenset("address article aside blockquote body br center dd details
                     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre"
                     " section summary table tbody td tfoot th thead tr ul".split())
 # Elements that never hold the article's text.
-_DROPPED = frozenset("script style template noscript head title nav footer aside form button select"
+_DROPPED = frozenset("script style template noscript head title nav footer aside button select"
                      " textarea iframe object svg canvas dialog menu".split())
 # A new element of the first kind ends an open one of the second.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th",
          "option": "option"}
-# Words in class and id names of parts that are not the article.
+# Words in class and id names of parts that are not the article.  A name counts if it has one of them and
+# otherwise only words of the second kind: "site-footer" does, "has-sidebar" and "comments-open" do not.
 _ASIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|"
-    r"cookies?|consent|notice|newsletter|subscri\w+|popup|modal|share|social|related|comments?|replies|"
-    r"respond|disqus|login|signup|widget)(?:$|[^a-z])")
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
+    r"notice|newsletter|subscri\w+|popup|modal|share|social|related|comments?|replies|respond|disqus|login|"
+    r"signup|widget")
+_NEUTRAL = frozenset("area bar bottom box button buttons container form google header icons inner item items left"
+                     " links list main page post posts primary right secondary section site slot text the"
+                     " thread title to top unit us wrap wrapper".split())
+# Parts of these kinds may well be longer than the article.
+_REPLIES = frozenset("comment comments replies respond disqus".split())
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags",
+    __slots__ = ("tag", "parent", "parts", "dropped", "marked", "chars", "tags", "link_chars", "link_tags",
                  "in_link", "block", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False, marked: str = ""):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
         self.parts: list[str | _Node] = []
 
 
@@ -51,7 +58,7 @@ class _Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Node("html", None, False)
+        self.root = self.at = _Node("html", None)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -63,9 +70,8 @@ class _Tree(HTMLParser):
                 self._close(open_tag, stop=("ul", "ol", "dl", "table", "select"))
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         header = tag == "header" and not self._inside(("article", "main"))
-        hidden = tag in _DROPPED or header or (names and tag not in ("article", "main")
-                                               and _ASIDE.search(names) is not None)
-        node = _Node(tag, self.at, bool(hidden))
+        marked = tag if tag == "form" else "" if tag in ("article", "main") else _aside_word(names)
+        node = _Node(tag, self.at, tag in _DROPPED or header, marked)
         self.at.parts.append(node)
         if tag not in _VOID:
             self.at = node
@@ -91,11 +97,21 @@ class _Tree(HTMLParser):
         return node.tag in tags
 
 
+def _aside_word(names: str) -> str:
+    """The word by which one of the class and id names says that a part is not the article."""
+    for name in names.split():
+        words = [w for w in _LETTERS.findall(name) if w not in _NEUTRAL]
+        if words and all(_ASIDE.fullmatch(w) for w in words):
+            return words[0]
+    return ""
+
+
 def main_text(html: str | None) -> str:
     """The article's text: blocks in page order joined by one space, white space reduced to spaces."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_marked(_kept_nodes(tree.root))
     _wrap_runs(_kept_nodes(tree.root))
     nodes = _kept_nodes(tree.root)
     _measure(nodes)
@@ -112,6 +128,29 @@ def _kept_nodes(root: _Node) -> list[_Node]:
     return nodes
 
 
+def _drop_marked(nodes: list[_Node]) -> None:
+    """Drop the parts marked as something else, but none that the article lies in.
+
+    These are the parts around the main element, the longest article element and the headline, and those
+    with most of the text of that article element (else of the main element or page), unless they are replies.
+    """
+    if not any(n.marked for n in nodes):
+        return
+    _measure(nodes)
+    plain = {n: n.chars - n.link_chars for n in nodes}
+    main = next((n for n in nodes if n.tag == "main" and plain[n]), None)
+    article = max((n for n in nodes if n.tag == "article" and plain[n]), key=plain.get, default=None)
+    around = set()
+    for node in (main, article, _headline(nodes)):
+        while node and node not in around:
+            around.add(node)
+            node = node.parent
+    whole = article or main or nodes[0]
+    around.update(n for n in _kept_nodes(whole) if 2 * plain[n] > plain[whole] and n.marked not in _REPLIES)
+    for node in nodes:
+        node.dropped = bool(node.marked) and node not in around
+
+
 def _wrap_runs(nodes: list[_Node]) -> None:
     """Put each run of text and inline elements that stands beside blocks into a nameless block."""
     for node in reversed(nodes):
@@ -123,7 +162,7 @@ def _wrap_runs(nodes: list[_Node]) -> None:
         for is_block, run in groupby(node.parts, lambda p: isinstance(p, _Node) and _is_block(p)):
             run = list(run)
             if not is_block and any(isinstance(p, _Node) or p.strip() for p in run):
-                block = _Node("", node, False)
+                block = _Node("", node)
                 block.parts, block.block = run, True
                 for part in run:
                     if isinstance(part, _Node):

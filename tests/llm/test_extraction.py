@@ -46,6 +46,20 @@ def test_bare_text_beside_blocks_is_kept():
     assert html_text.main_text(f"<div>{' '.join(lines)}{points}</div>") == " ".join(lines + items)
 
 
+def test_marked_wrappers_of_the_article_are_kept():
+    advert = "<div class='ad-slot top'>New shoes</div>"
+    for names in ("content-sidebar-wrap", "layout has-sidebar", "page no-sidebar", "post comments-open", "widget"):
+        for inner in (f"<article>{ARTICLE}</article>", f"<main>{ARTICLE}</main>", ARTICLE):
+            assert html_text.main_text(f"{advert}<div class='{names}'>{inner}</div>") == TEXT
+            assert html_text.main_text(f"<main><div class='{names}'>{inner}</div>{advert}</main>") == TEXT
+    assert html_text.main_text(f"<form id=page>{advert}{ARTICLE}<input></form>") == TEXT
+    assert html_text.main_text(f"<div>{ARTICLE}</div><div id=comments><p>{'I do not agree. ' * 30}</p></div>") == TEXT
+    # Teasers and comments in article elements do not make their part the article.
+    other = "<article><p>I do not agree.</p></article>"
+    for names in ("related-posts", "comments-area", "site-footer"):
+        assert html_text.main_text(f"<article>{ARTICLE}</article><div class={names}>{other * 9}</div>") == TEXT
+
+
 def test_text_of_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<br><div></div>") == ""
     assert html_text.main_text("no tags at&nbsp;all") == "no tags at all"
