@@ -43,6 +43,29 @@ def test_every_passage_within_the_budget_is_found():
         assert seed % 40 in set(found["item_id"])
 
 
+def test_quotes_are_found_wherever_they_start():
+    items = [decontaminate.reduce_text(prose(s, 40)) for s in range(900, 904)]
+    passages = decontaminate._Passages(list(range(4)), items, 10)
+    for item, text in enumerate(items):
+        words = text.split()
+        docs = [f"{prose(k)} {' '.join(words[k:k + 13])} {prose(50 + k)}" for k in range(len(words) - 12)]
+        found = decontaminate.find_passages(list(range(len(docs))), docs, passages)
+        assert list(found["doc_id"]) == list(range(len(docs))) and set(found["item_id"]) == {item}
+
+
+def test_short_items_are_found_within_their_budget():
+    text = "abcdefghijklmnopqrstuvwxyz0123456789"
+    for size in range(8, 36):
+        passages = decontaminate._Passages([1], [text[:size]], 10)
+        copy = list(text[:size])
+        for k in range(size // 10):  # spread so that few characters in a row stay the same
+            copy[(k + 1) * size // (size // 10 + 1)] = "é"
+        assert len(decontaminate.find_passages([5], [f"{prose(1)} {''.join(copy)} {prose(2)}"], passages)) == 1
+    passages = decontaminate._Passages([1, 2, 3], ["yes", "to be", "be"], 10)
+    found = decontaminate.find_passages([5, 6, 7], ["yesterday", "yesterday yes", "or to be it"], passages)
+    assert list(zip(found["doc_id"], found["item_id"])) == [(6, 1), (7, 2), (7, 3)]
+
+
 def test_slices_of_a_large_benchmark_give_the_same_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(i, prose(i) + " " + prose(900 + i, 30)) for i in range(6)],
                                  "doc_id bigint, text string")
