@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontaminate, html_text, mixing, personal_data, quality, simhash, toxicity,
-                        web_archive)
+from quarry.llm import (decontaminate, exact_duplicates, html_text, mixing, personal_data, quality, simhash,
+                        toxicity, web_archive)
 from quarry.llm.labels import held_out
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -74,5 +74,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         joined(F.col("spans")).alias("spans"))
 
 
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text."""
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def _with_split(scores: DataFrame) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
