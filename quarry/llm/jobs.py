@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (decontaminate, exact_duplicates, html_text, mixing, personal_data, quality, simhash,
-                        toxicity, web_archive)
+                        token_alignment, toxicity, web_archive)
 from quarry.llm.labels import held_out
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -79,5 +82,16 @@ def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def aligned_document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer overlap in every document.
+
+    ``tokenizers`` is the folder of both definitions; without it, ``TOKENIZER_DIR`` names the folder.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"),
+                                        (folder / "byte_bpe_50k.json").read_bytes(),
+                                        (folder / "piece_bpe_32k.model").read_bytes())
+
+
 def _with_split(scores: DataFrame) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
