@@ -2,8 +2,8 @@
 
 One Aho-Corasick pass over a text finds anchors: at-signs, plus signs, digits, ``://`` and words that
 announce an identifier.  A parser for each kind of data then reads outwards from its anchor and
-checks what it found (octet range, Luhn, digit count, IBAN remainder).  A parser never looks at a
-character twice, so long unbroken strings cost no more than prose.
+checks what it found (octet range, Luhn, digit count, IBAN remainder).  The next anchor of a kind counts only
+after what its parser has read, so long unbroken strings cost no more than prose.
 """
 
 from __future__ import annotations
@@ -29,7 +29,11 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_INFO = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@")
-_IDENTIFIER = re.compile(r"[\s:=#\"']{0,8}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,40})")
+_CUE = re.compile(r"[^\W\d]+")
+_GAP = re.compile(r"[\s:=#\"']{0,8}")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+# Six digits in one piece, or nine in groups: shorter groups are often years.
+_NUMBER = re.compile(r"[0-9]{6,}(?:[ -]?[0-9])*|[0-9](?:[ -]?[0-9]){8,}")
 _SECRET = re.compile(r"\s{0,4}[:=]\s{0,4}[\"']?([^\s\"']{8,})")
 
 
@@ -64,7 +68,8 @@ def _ip(text: str, at: int, floor: int) -> tuple[int, int, bool]:
     m = _IP.match(text, at)
     if not m:
         return at, _DIGITS.match(text, at).end(), False
-    return at, m.end(), all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))
+    return at, m.end(), all(
+        len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))
 
 
 def _card(text: str, at: int, floor: int) -> tuple[int, int, bool]:
@@ -88,35 +93,21 @@ def _login(text: str, at: int, floor: int) -> tuple[int, int, bool]:
 
 
 def _account(text: str, at: int, floor: int) -> tuple[int, int, bool]:
-    m = _IDENTIFIER.match(text, _cue_end(text, at))
-    if not m:
-        return at, at + 1, False
-    raw = re.sub("[ -]", "", m[1])
-    for size in range(min(34, len(raw)), 14, -1):  # an IBAN may run into the words after it
-        if re.fullmatch(r"[A-Za-z]{2}[0-9]{2}[A-Za-z0-9]+", raw[:size]) and _iban(raw[:size]):
-            return m.start(1), _end_of(m, size), True
-    run = re.match(r"[0-9](?:[ -]?[0-9]){5,}", m[1])
-    return (m.start(1), m.start(1) + run.end(), True) if run else (at, at + 1, False)
+    cue_end = _CUE.match(text, at).end()
+    start = _GAP.match(text, cue_end).end()
+    if code := _IBAN.match(text, start):  # it may run into the words after it
+        ends = [i + 1 for i in range(start, code.end()) if text[i] not in " -"]
+        for end in reversed(ends[14:]):
+            if _iban(text[start:end].replace(" ", "").replace("-", "")):
+                return start, end, True
+    number = _NUMBER.match(text, start)
+    return (start, number.end(), True) if number else (at, cue_end, False)
 
 
 def _secret(text: str, at: int, floor: int) -> tuple[int, int, bool]:
-    m = _SECRET.match(text, _cue_end(text, at))
-    return (m.start(1), m.end(1), True) if m else (at, at + 1, False)
-
-
-def _cue_end(text: str, at: int) -> int:
-    while at < len(text) and (text[at].isalpha() or text[at] == "_"):
-        at += 1
-    return at
-
-
-def _end_of(m: re.Match, size: int) -> int:
-    """Where the first ``size`` letters and digits of the identifier end."""
-    at = m.start(1)
-    while size:
-        size -= m.string[at] not in " -"
-        at += 1
-    return at
+    cue_end = _CUE.match(text, at).end()
+    m = _SECRET.match(text, cue_end)
+    return (m.start(1), m.end(1), True) if m else (at, cue_end, False)
 
 
 def _luhn(digits: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from time import process_time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,9 +44,27 @@ def test_known_spans_and_masking():
     assert personal_data.mask_text("clean text, 12 pages") == "clean text, 12 pages"
 
 
+def test_numbers_after_a_cue_are_masked_to_their_end():
+    # Made-up numbers.
+    masked = {"account " + "7" * 60: "account [ACCOUNT]", "the account 2019 2020 report": "the account 2019 2020 report",
+              "ssn 123-45-6789.": "ssn [ACCOUNT].", "account 123456": "account [ACCOUNT]", "iban: none": "iban: none"}
+    assert {text: personal_data.mask_text(text) for text in masked} == masked
+
+
+def test_address_parts_may_have_any_number_of_zeros():
+    zeros = "0" * 5000
+    assert personal_data.find_spans(f"{zeros}.0.{zeros}7.255") == [("ip", 0, 10008)]
+    assert personal_data.find_spans(f"1.2.3.{zeros}256") == []
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 500_000, "1" * 500_000, "+1" * 200_000, "a@" * 200_000, "1." * 200_000):
-        personal_data.find_spans(text)
+    for part in ("a", "1", "+1", "a@", "1.", "account", "token", "iban ", "secret=", "account 12 ", "0.", "://a"):
+        times = []
+        for size in (200_000, 800_000):
+            began = process_time()
+            personal_data.find_spans(part * (size // len(part)))
+            times.append(process_time() - began)
+        assert times[1] < 10 * times[0] + 0.5, part
 
 
 def test_odd_rows(spark):
