@@ -47,7 +47,7 @@ def distinct_words(text: str | None) -> set[str]:
 
 def word_features(word: str) -> list[int]:
     """Hashed features of a word: the word, and each beginning of 3 to 7 letters that goes on."""
-    forms = [word[:40], *[word[:k] + "+" for k in range(3, min(8, len(word)))]]
+    forms = [word, *[word[:k] + "+" for k in range(3, min(8, len(word)))]]
     return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % _BUCKETS for f in forms]
 
 

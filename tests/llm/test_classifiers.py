@@ -57,3 +57,8 @@ def test_neutral_mention_of_a_group_is_not_held_against_a_text(spark, monkeypatc
     assert fair.score(neutral) < blind.score(neutral)
     assert fair.score("rotten fools by the river") > 0.5
     assert abs(fair.score(neutral) - fair.score(neutral.replace("muslims", "christians"))) < 0.05
+
+
+def test_long_words_differ_by_their_ends():
+    one, other = ("x" * 60 + end for end in "ab")
+    assert toxicity.word_features(one)[0] != toxicity.word_features(other)[0]
