@@ -45,12 +45,14 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and return the merged index of what was read back."""
     path = new_run_dir(spark, "page_archives")
     web_archive.write_archives(read_table(spark, data_dir, "pages"), path, CAPTURED_AT)
-    return web_archive.merge_captures(web_archive.read_archives(spark, path))
+    index = web_archive.merge_captures(web_archive.read_archives(spark, path))
+    return _first(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix that meets each source's target takes every document."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return _first(mix, "doc_id", "size", "source_size", "target", "taken")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +95,10 @@ def aligned_document_tokens(spark: SparkSession, data_dir: str, tokenizers: str
                                         (folder / "piece_bpe_32k.model").read_bytes())
 
 
+def _first(table: DataFrame, *columns: str) -> DataFrame:
+    """The table with these columns before the others."""
+    return table.select(*columns, *[c for c in table.columns if c not in columns])
+
+
 def _with_split(scores: DataFrame) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
