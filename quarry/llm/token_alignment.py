@@ -17,11 +17,10 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -33,38 +32,76 @@ from quarry.session import new_run_dir
 PIECE = 256
 # Texts are aligned together until they have so many tokens of the first tokenizer.
 TOKENS_AT_ONCE = 1 << 18
-# Words whose tokens a task remembers.
-_REMEMBERED = 500_000
+# Letters of the words whose tokens a process remembers.
+_REMEMBERED = 4_000_000
 # How a byte-level vocabulary splits a text before it merges bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_NOT_LOSSLESS = -1
+# White space (without the separators U+001C to U+001F) before a space, and the places before all other spaces.
+_SPACES = re.compile(r"[^\S\x1c-\x1f] ")
+_BEFORE_WORD = re.compile(r"(?<=[\S\x1c-\x1f])(?= )")
 
 
-class Vocabulary(dict):
-    """The token ids of every word met so far, and the bytes of every token.
+class Vocabulary:
+    """The bytes of every token, and ``encode`` for a word with the space before it.
 
-    ``split`` cuts a text into words whose tokens do not depend on each other.
+    ``apart`` says that the tokens of a word do not depend on the words around it.
     """
 
-    def __init__(self, token_bytes: list[bytes], split: Callable[[str], list[str]],
-                 encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.token_bytes, self._split, self._encode = token_bytes, split, encode
+    def __init__(self, token_bytes: list[bytes], encode: Callable[[str], list[int]], apart: bool = True):
+        self.token_bytes, self.encode, self.apart = token_bytes, encode, apart
         self.widths = np.array([len(b) for b in token_bytes], np.int64)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self._encode(word))
-        if b"".join([self.token_bytes[i] for i in ids]) != word.encode("utf-8", "surrogatepass"):
-            ids = (_NOT_LOSSLESS,)
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
 
-    def ids(self, text: str) -> list[int] | None:
-        """The tokens of a text; None if their bytes are not those of the text."""
-        ids = list(chain.from_iterable([self[word] for word in self._split(text)]))
-        return None if _NOT_LOSSLESS in ids else ids
+class _Words(dict):
+    """The token ids, as bytes, that two vocabularies give to a word and the space before it."""
+
+    def __init__(self, vocabularies: tuple[Vocabulary, Vocabulary]):
+        super().__init__()
+        self.vocabularies, self._letters = vocabularies, 0
+        self._apart = all(v.apart for v in vocabularies)
+
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text in both vocabularies; none if one of them does not give back its bytes."""
+        words = self._split(text) if text else []
+        if self._letters > _REMEMBERED:
+            self.clear()
+            self._letters = 0
+        new = list(dict.fromkeys([w for w in words if w not in self]))
+        if new and not self._learn(new):
+            words = []
+        found = list(map(self.__getitem__, words))
+        return tuple(np.frombuffer(b"".join([f[side] for f in found]), np.int32) for side in (0, 1))
+
+    def _learn(self, words: list[str]) -> bool:
+        """Encode words as one text and cut its tokens between them; False if the bytes do not come back."""
+        text = f" {' '.join(words)}".encode("utf-8", "surrogatepass")
+        ends = np.fromiter((len(w.encode("utf-8", "surrogatepass")) + 1 for w in words), np.int64, len(words)).cumsum()
+        found = []
+        for vocabulary in self.vocabularies:
+            ids = vocabulary.encode(f" {' '.join(words)}")
+            if b"".join([vocabulary.token_bytes[i] for i in ids]) != text:
+                return False
+            ids = np.array(ids, np.int32)
+            cuts = (4 * np.searchsorted(vocabulary.widths[ids].cumsum(), ends) + 4).tolist()
+            held = ids.tobytes()
+            found.append([held[at:end] for at, end in zip([0, *cuts], cuts)])
+        self.update(zip(words, zip(*found)))
+        self._letters += len(text)
+        return True
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text, each after a space that itself does not follow white space."""
+        if not self._apart:
+            return [text]
+        if _SPACES.search(f" {text}"):
+            return [part[1:] for part in _BEFORE_WORD.split(f" {text}")]
+        return text.split(" ")
+
+
+@lru_cache(maxsize=1)
+def _known_words(first: bytes, second: bytes) -> _Words:
+    """Kept for the next task of the same process."""
+    return _Words((byte_level_vocabulary(first), piece_vocabulary(second)))
 
 
 def byte_level_vocabulary(definition: bytes) -> Vocabulary:
@@ -85,7 +122,7 @@ def byte_level_vocabulary(definition: bytes) -> Vocabulary:
     for token, i in ranks.items():
         token_bytes[i] = token
     coder = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Vocabulary(token_bytes, regex.compile(BYTE_LEVEL_SPLIT).findall, coder.encode_ordinary)
+    return Vocabulary(token_bytes, coder.encode_ordinary)
 
 
 def piece_vocabulary(definition: bytes) -> Vocabulary:
@@ -95,10 +132,9 @@ def piece_vocabulary(definition: bytes) -> Vocabulary:
     token_bytes = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
                    for i, p in enumerate(pieces)]
     space = [model.piece_to_id("▁")]
-    # Where no piece goes on after a word, the words between spaces have tokens of their own.
+    # Pieces that held a space after a word would tie the word to the next one.
     apart = not any("▁" in p.lstrip("▁") for p in pieces)
-    return Vocabulary(token_bytes, re.compile(" +[^ ]*").findall if apart else lambda text: [text],
-                      lambda word: space if word == " " else model.encode(word[1:]))
+    return Vocabulary(token_bytes, lambda word: space if word == " " else model.encode(word[1:]), apart)
 
 
 def merge_path(a_ends: np.ndarray, b_ends: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -172,28 +208,26 @@ _ALIGNED = _FIGURES + ", chunk string, links binary, pairs array<bigint>, overla
 
 def _aligner(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a, b = byte_level_vocabulary(shared.value[0]), piece_vocabulary(shared.value[1])
+        words = _known_words(*shared.value)
         ids, tokens, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                in_a = a.ids(" " + text) if text else None
-                in_b = b.ids(" " + text) if in_a else None
                 ids.append(doc_id)
-                tokens.append((in_a, in_b) if in_b else ([], []))
+                tokens.append(words.tokens(text))
                 size += len(tokens[-1][0])
                 if size >= TOKENS_AT_ONCE:
-                    yield _aligned_chunk(ids, tokens, a, b)
+                    yield _aligned_chunk(ids, tokens, *words.vocabularies)
                     ids, tokens, size = [], [], 0
         if ids:
-            yield _aligned_chunk(ids, tokens, a, b)
+            yield _aligned_chunk(ids, tokens, *words.vocabularies)
 
     return align
 
 
-def _aligned_chunk(doc_ids: list, tokens: list[tuple[list[int], list[int]]], a: Vocabulary,
+def _aligned_chunk(doc_ids: list, tokens: list[tuple[np.ndarray, np.ndarray]], a: Vocabulary,
                    b: Vocabulary) -> pd.DataFrame:
     """The rows of some texts, aligned as if they were one: each text ends with a shared end."""
-    in_a, in_b = (np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64) for side in (0, 1))
+    in_a, in_b = (np.concatenate([t[side] for t in tokens]).astype(np.int64) for side in (0, 1))
     sizes = np.array([[len(x), len(y)] for x, y in tokens])
     a_ends, b_ends = a.widths[in_a].cumsum(), b.widths[in_b].cumsum()
     link_a, link_b = merge_path(a_ends, b_ends) if len(in_a) else (in_a, in_b)

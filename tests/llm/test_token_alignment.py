@@ -21,7 +21,8 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 FIRST, SECOND = FOLDER / "byte_bpe_50k.json", FOLDER / "piece_bpe_32k.model"
 TEXTS = ["The river's old stone  bridge, 1998 — é\U0001f600!", " lead", "trail ", "  ", " ", "\n\n a\t b \r\n", "x",
          "</s> <|endoftext|> <0x41> <s>", "naïve Straße 日本語 текст", "a▁b", " no break​", "0" * 30,
-         "don't we'll", "", None, "the the the cat", "ﬁne ́e", "\x00\x01"]
+         "don't we'll", "", None, "the the the cat", "ﬁne ́e", "\x00\x01",
+         "x\n  y\xa0  z\x1c  !\x1c ! \u2003 q", "  two  spaces \n"]
 
 
 def own_tokens(texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
@@ -40,10 +41,12 @@ def vocabularies():
 
 def test_words_apart_have_the_tokens_of_the_whole_text(vocabularies):
     texts = [t for t in TEXTS if t] + [" ".join(TEXTS[i % 10] for i in range(k, k + 20)) for k in range(10)]
-    for text, a, b in zip(texts, *own_tokens(texts)):
-        for vocabulary, want in zip(vocabularies, (a, b)):
-            joined = b"".join(vocabulary.token_bytes[i] for i in want)
-            assert vocabulary.ids(" " + text) == (want if joined == f" {text}".encode() else None), text
+    words = token_alignment._Words(vocabularies)
+    for text, *want in zip(texts, *own_tokens(texts)):
+        for vocabulary, ids in zip(vocabularies, want):
+            if b"".join(vocabulary.token_bytes[i] for i in ids) != f" {text}".encode():
+                want = [[], []]
+        assert [ids.tolist() for ids in words.tokens(text)] == want, text
 
 
 @pytest.mark.parametrize("piece", [1, 2, 7, 256])
