@@ -62,18 +62,6 @@ def insert_if_absent(base: DataFrame, rows: DataFrame, key: str | Sequence[str])
     return base.unionByName(fresh.select(*base.columns))
 
 
-def increment_counters(base: DataFrame, delta: DataFrame, key: Sequence[str],
-                       counters: Sequence[str]) -> DataFrame:
-    """Add ``delta``'s counters into ``base`` by key, creating keys that are new.
-
-    Adding is associative, so the result does not depend on how the delta was
-    split into batches; partial sums combine before the shuffle.
-    """
-    cols = [*key, *counters]
-    both = base.select(*cols).unionByName(delta.select(*cols))
-    return both.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
-
-
 def latest_values(changes: DataFrame, key: str, field_col: str, value_col: str,
                   fields: Mapping[str, str], order: Column) -> DataFrame:
     """Per key, the newest value of every field, as one wide row.

@@ -9,14 +9,10 @@ landing whole in one task.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.rules import LISTEN_COUNTS, plays, session_seconds, valid_listen, valid_session
-from quarry.operators import keyed
 from quarry.operators.ranking import global_position
 from quarry.session import new_run_dir
 from quarry.sources.delimited import write_delimited
@@ -207,132 +203,6 @@ def track_listener_map(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_parquet(wide, f"{run}/tracks")
 
 
-def increment_counters(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Load the listening log file by file into a per-(user, track) counter table.
-
-    All files not yet loaded are read in one pass and committed together, or
-    ``files_per_batch`` at a time in ascending ``source_file`` order.  Each
-    batch commits only its own summed counts and file list, so a commit costs
-    as much as the batch, not the whole table; the whole table is rewritten
-    only every few batches (see ``CounterLoader``).  A restart resumes after
-    the last committed batch, so no file is ever added twice, and the totals
-    do not depend on the batch size.
-    """
-    state = state_dir or new_run_dir(spark, "increment_counters")
-    listens = _listens(spark, data_dir)
-    loader = CounterLoader(spark, state)
-    return loader.load(listens, files_per_batch)
-
-
-class CounterLoader:
-    """The counter table of ``increment_counters``: compacted tables plus batch deltas.
-
-    Under the state folder every commit is a new folder that is never written
-    again, completed by a ``_COMMITTED`` marker written last:
-
-    * ``d<n>-<attempt>/counts`` and ``d<n>-<attempt>/files``: batch ``n``'s
-      per-(user, track) sums and the files it loaded;
-    * ``t<n>-<attempt>/counters``: the whole table with every batch up to ``n``.
-
-    The current table is the newest compacted table plus the committed deltas
-    after it, summed per key (merge on read).  A compacted table is written
-    once ``compact_every`` deltas have piled up, which bounds both the cost of
-    a commit and the work of a read.  Folders without a marker (a write cut
-    short by a failure) are ignored.
-    """
-
-    key = ("user_id", "track_id")
-    schema = "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint"
-
-    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 8):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.compact_every = compact_every
-
-    def _committed(self) -> dict[str, dict[int, str]]:
-        """Committed folders by kind (``d`` delta, ``t`` table) and version number."""
-        found: dict[str, dict[int, str]] = {"d": {}, "t": {}}
-        try:
-            # One row per commit marker: the load log, not the data.
-            marks = (self.spark.read.text(f"{self.state_dir}/[dt]*/_COMMITTED")
-                     .collect())
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return found
-            raise
-        for row in marks:
-            name = row.value
-            found[name[0]][int(name[1:].split("-")[0])] = f"{self.state_dir}/{name}"
-        return found
-
-    def _pending_deltas(self, committed: dict[str, dict[int, str]]) -> tuple[str | None, list[str]]:
-        tables = committed["t"]
-        base_version = max(tables, default=0)
-        deltas = [f for v, f in sorted(committed["d"].items()) if v > base_version]
-        return tables.get(base_version), deltas
-
-    def counters(self) -> DataFrame:
-        """The current table: newest compacted table plus later deltas, summed per key."""
-        base, deltas = self._pending_deltas(self._committed())
-        table = (self.spark.read.parquet(f"{base}/counters") if base
-                 else self.spark.createDataFrame([], self.schema))
-        if not deltas:
-            return table
-        delta = self.spark.read.parquet(*[f"{d}/counts" for d in deltas])
-        if base is None and len(deltas) == 1:
-            return delta.select(*self.key, *LISTEN_COUNTS)  # keys are unique within a delta
-        return keyed.increment_counters(table, delta, self.key, LISTEN_COUNTS)
-
-    def loaded_files(self) -> DataFrame:
-        deltas = sorted(self._committed()["d"].items())
-        if not deltas:
-            return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(*[f"{f}/files" for _, f in deltas])
-
-    def _mark(self, target: str) -> None:
-        """Complete a folder; the marker holds its name, which a file's path may give in another form."""
-        (self.spark.createDataFrame([(target.rsplit("/", 1)[-1],)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{target}/_COMMITTED"))
-
-    def load(self, listens: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-        pending = (listens.select("source_file").distinct()
-                   .join(self.loaded_files(), "source_file", "left_anti"))
-        # One row per log file: the load plan, not the data.
-        names = sorted(r.source_file for r in pending.collect())
-        step = files_per_batch or max(1, len(names))
-        for first in range(0, len(names), step):
-            batch = names[first:first + step]
-            self.commit(listens.where(F.col("source_file").isin(batch)), batch)
-            if len(self._pending_deltas(self._committed())[1]) >= self.compact_every:
-                self.compact()
-        return self.counters()
-
-    def commit(self, lines: DataFrame, files: list[str]) -> None:
-        """Commit one batch of files as the next delta."""
-        version = max(self._committed()["d"], default=0) + 1
-        target = f"{self.state_dir}/d{version:08d}-{uuid.uuid4().hex[:8]}"
-        delta = (lines.where(valid_listen()).groupBy(*self.key)
-                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in LISTEN_COUNTS]))
-        delta.write.mode("errorifexists").parquet(f"{target}/counts")
-        (self.spark.createDataFrame([(f,) for f in files], "source_file string")
-         .write.mode("errorifexists").parquet(f"{target}/files"))
-        self._mark(target)
-
-    def compact(self) -> DataFrame:
-        """Fold the pending deltas into a new compacted table (if there are any) and return it."""
-        committed = self._committed()
-        base, deltas = self._pending_deltas(committed)
-        if not deltas:
-            return (self.spark.read.parquet(f"{base}/counters") if base
-                    else self.spark.createDataFrame([], self.schema))
-        version = max(committed["d"])
-        target = f"{self.state_dir}/t{version:08d}-{uuid.uuid4().hex[:8]}"
-        self.counters().write.mode("errorifexists").parquet(f"{target}/counters")
-        self._mark(target)
-        return self.spark.read.parquet(f"{target}/counters")
-
-
 # -- Results stated in SQL (DuckDB dialect) over the raw tables. --------------
 
 _VALID_LISTENS_SQL = """(SELECT * FROM listens WHERE track_id IS NOT NULL
@@ -366,8 +236,6 @@ SELECT row_number() OVER (ORDER BY listeners DESC, score DESC, track_id) AS posi
 FROM {_TRACK_TOTALS_SQL} WHERE listeners > 0
 """
 
-INCREMENT_COUNTERS_SQL = MERGE_LISTENS_SQL
-
 AVG_FAN_AGE_BY_ARTIST_SQL = """
 WITH fav AS (SELECT DISTINCT user_id, track_id, birth_year
              FROM (SELECT user_id, birth_year, unnest(favorites) AS track_id FROM listeners)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.time import parse_minute_stamp
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_or_empty, read_table
-from quarry.streaming.harness import BatchTable, newest
+from quarry.streaming.harness import add_batch, newest_batch
 
 RECEIPTS = "receipt_id bigint, store string, client_id bigint, price bigint, sold_on date, month string"
 DAILY = "sold_on date, store string, sales bigint, revenue bigint, clients bigint"
@@ -48,17 +48,18 @@ def load_receipts(receipts: DataFrame, table_dir: str) -> None:
     daily = per_client.groupBy("sold_on", "store").agg(
         F.sum("sales").alias("sales"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count("client_id").alias("clients"))
-    sink = _daily_table(table_dir)
-    sink.write_batch(daily, sink.last_batch(spark) + 1)
+    last = _daily_figures(spark, table_dir).agg(F.max("batch_id")).first()[0]
+    add_batch(daily, f"{table_dir}/daily", 0 if last is None else last + 1)
 
 
 def daily_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table: one row per store and day with sales."""
-    return _daily_table(table_dir).read(spark, DAILY)
+    return newest_batch(_daily_figures(spark, table_dir), ["sold_on", "store"])
 
 
-def _daily_table(table_dir: str) -> BatchTable:
-    return BatchTable(f"{table_dir}/daily", ["sold_on", "store"], newest)
+def _daily_figures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each load said about the days that it touched."""
+    return read_or_empty(spark, f"{table_dir}/daily", f"{DAILY}, batch_id bigint")
 
 
 STORE_SALES_DAILY_SQL = """

@@ -2,29 +2,26 @@
 
 * Sources: Parquet files read as a stream with an explicit schema, and
   delimited text lines split and cast as they arrive.
-* Sinks: ``BatchTable`` is a merge-on-read table of running totals or of partial
-  counts.  Each trigger adds its own rows; replays after a restart cannot double
-  count, and the stored batches are merged regularly.
+* Tables: ``add_batch`` appends what a micro-batch adds to a plain Parquet folder;
+  ``sum_batches`` and ``newest_batch`` read it.  Each row carries the number of its batch,
+  so a batch that is stored again after a failure still counts once, and nothing is
+  ever deleted or rewritten.
 * Runs: ``run`` starts a query with a checkpoint folder and either waits for
   an ``availableNow`` replay to finish or returns the running query.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from quarry.sources.delimited import parse_delimited
 from quarry.sources.tables import read_or_empty
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LOG = "number bigint, folder string"
-
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,80 +47,36 @@ def delimited_stream(spark: SparkSession, path: str, schema: StructType | str, s
     return parse_delimited(reader.text(path), schema, sep, keep_malformed, trim_trailing)
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk rather than in executor memory.
+def add_batch(rows: DataFrame, path: str, batch_id: int, day_of: str | None = None) -> None:
+    """Append the rows of one micro-batch to the table folder ``path``, with the number of the batch.
 
-    Must be set before a query first starts on a checkpoint; a query restarted
-    from a checkpoint keeps the provider it was started with.
+    With ``day_of``, a time column, files are kept apart by its calendar day, so a reader of few days
+    opens few files however long the stream has run.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
+    marked = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if day_of is None:
+        marked.write.mode("append").parquet(path)
+    else:
+        marked.withColumn("day", F.col(day_of).cast("date")).write.mode("append").partitionBy("day").parquet(path)
 
-def newest(column: str) -> Column:
-    """Merge rule for running totals: the value of the latest batch holds."""
-    return F.max_by(column, "batch_id")
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that ``add_batch`` stored with a ``day_of``; an empty table before the first batch."""
+    return read_or_empty(spark, path, f"{schema}, batch_id bigint, day date")
 
-class BatchTable:
-    """A table that micro-batches add to and that readers see merged by ``key``.
 
-    ``merge`` gives the aggregate of a value column over all batches: ``newest`` for running totals,
-    ``F.sum`` for partial counts, which need no streaming state and so never drop a late row.
+def sum_batches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add up what the batches hold for each key; a batch stored twice counts once."""
+    values = [c for c in rows.columns if c not in (*key, "batch_id", "day")]
+    once = rows.groupBy(*key, "batch_id").agg(*[F.any_value(c).alias(c) for c in values])
+    return once.groupBy(*key).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])
 
-    Every batch goes to a folder of its own and is logged afterwards.  A batch replayed after a restart
-    is logged twice, and readers take one of the two; a write cut short is never logged.  After every
-    ``merge_every`` batches the table is written out merged, so a read opens that many batches at most.
-    """
 
-    def __init__(self, path: str, key: Sequence[str], merge: Callable[[str], Column], merge_every: int = 50):
-        self.path, self.key, self.merge, self.merge_every = path.rstrip("/"), list(key), merge, merge_every
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """``foreachBatch`` callback: store one batch and return it read back."""
-        spark, era = batch.sparkSession, batch_id // self.merge_every
-        path = self._store(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batches/{era}", batch_id)
-        if (batch_id + 1) % self.merge_every == 0:
-            merged = self._merged(self._rows(spark, era, batch.schema))
-            self._store(merged.sortWithinPartitions(*self.key), "merged", era + 1)
-        return spark.read.schema(batch.schema).parquet(path)
-
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The current table; an empty one before the first batch."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._merged(self._rows(spark, self._era(spark), schema)).select(*schema.fieldNames())
-
-    def last_batch(self, spark: SparkSession) -> int:
-        """Number of the latest batch, -1 before the first."""
-        era = self._era(spark)
-        return max(self._logged(spark, f"batches/{era}"), default=era * self.merge_every - 1)
-
-    def _store(self, rows: DataFrame, kind: str, number: int) -> str:
-        path = f"{self.path}/{kind}/{number}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        (rows.sparkSession.createDataFrame([(number, path.rsplit("/", 1)[-1])], _LOG).coalesce(1)
-         .write.mode("append").parquet(f"{self.path}/log/{kind}"))
-        return path
-
-    def _era(self, spark: SparkSession) -> int:
-        """How often the table has been merged."""
-        return read_or_empty(spark, f"{self.path}/log/merged", _LOG).agg(F.max("number")).first()[0] or 0
-
-    def _logged(self, spark: SparkSession, kind: str, condition: str = "true") -> dict[int, str]:
-        """Folders by number, one for each; no more than the batches between two merges."""
-        log = read_or_empty(spark, f"{self.path}/log/{kind}", _LOG).where(condition)
-        return {r.number: f"{self.path}/{kind}/{r.folder}"
-                for r in log.groupBy("number").agg(F.min("folder").alias("folder")).collect()}
-
-    def _rows(self, spark: SparkSession, era: int, schema: StructType) -> DataFrame:
-        stored = StructType(list(schema.fields)).add("batch_id", LongType())
-        paths = [*self._logged(spark, "merged", f"number = {era}").values(),
-                 *self._logged(spark, f"batches/{era}").values()]
-        return spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [self.merge(c).alias(c) for c in rows.columns if c not in (*self.key, "batch_id")]
-        out = rows.groupBy(*self.key).agg(*values, F.max("batch_id").alias("batch_id"))
-        return out.where(F.col("batch_id").isNotNull())  # without a key, no rows give one row of nulls
+def newest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, what the latest batch with this key says."""
+    values = [c for c in rows.columns if c not in (*key, "batch_id", "day")]
+    return (rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+            .select(*key, *[F.col(f"_newest.{c}").alias(c) for c in values]))
 
 
 def run(df: DataFrame, checkpoint: str, *, output_mode: str = "update",

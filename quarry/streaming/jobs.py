@@ -10,28 +10,31 @@ Every job comes in two forms:
   result read from the sink.  Restarting on the same ``state_dir`` resumes
   from the checkpoint: rows already processed are neither lost nor repeated.
 
-Windowed jobs keep no streaming state: each trigger appends the partial
-counts of its own rows and readers sum them, so a late row always counts in
-its own window and nothing is dropped.  What is published from these counts is
-worked out anew, each trigger, for the stretch of time that new rows touch.
+No job keeps streaming state: each trigger appends the sums, counts or maxima of its
+own rows and readers merge them, so a late row always counts in its own window and
+nothing is dropped.  What is published from these counts is worked out anew, each
+trigger, for the stretch of time that new rows reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.events import inside_unit_circle, points, readings
-from quarry.functions.rules import is_card, session_seconds, valid_session
+from quarry.functions.rules import LISTEN_COUNTS, is_card, session_seconds, valid_listen, valid_session
 from quarry.functions.text import HASHTAG_PATTERN, tag_tokens
 from quarry.functions.time import parse_second_stamp
+from quarry.plans.music import LISTEN_SCHEMA
 from quarry.plans.transit import fare_shares
 from quarry.session import new_run_dir
-from quarry.streaming.harness import (BatchTable, delimited_stream, file_stream, newest, run,
-                                      use_disk_state)
+from quarry.sources.tables import read_or_empty
+from quarry.streaming.harness import (add_batch, delimited_stream, file_stream, newest_batch, read_batches, run,
+                                      sum_batches)
 
 PLAYS_SCHEMA = "user_id string, track_id string, start_s bigint, end_s bigint, arrived_at timestamp_ntz"
 TAPS_SCHEMA = "tapped_at timestamp_ntz, badge_id string, station string"
@@ -49,18 +52,23 @@ def _source(data_dir: str, table: str, source: str | None) -> str:
     return source or f"{data_dir.rstrip('/')}/{table}.[p]arquet"
 
 
-def _around(table: DataFrame, column: str, added: DataFrame, days: int = 1) -> DataFrame:
-    """Rows of ``table`` within ``days`` of the times in ``added``; the scan skips all others."""
-    slack = F.make_dt_interval(F.lit(days))
-    low, high = (F.lit(None if t is None else str(t)).cast("timestamp_ntz")
-                 for t in added.agg(F.min(column), F.max(column)).first())
-    return table.where(F.col(column).between(low - slack, high + slack))
-
-
 def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else new_run_dir(spark, name)
 
 
+def _collect(stream: DataFrame, state_dir: str, name: str, trigger: str | None,
+             partial: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Store what each trigger's rows come to in the table ``name``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_batch(partial(batch), f"{state_dir}/{name}", batch_id)
+
+    return run(stream, f"{state_dir}/_checkpoints/{name}", output_mode="append", batch=store, trigger=trigger)
+
+
+def _collected(spark: SparkSession, state_dir: str, name: str, schema: str) -> DataFrame:
+    return read_or_empty(spark, f"{state_dir}/{name}", f"{schema}, batch_id bigint")
+
+
 # -- Listening sessions ---------------------------------------------------------
 
 def start_plays_ingest(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
@@ -95,13 +103,16 @@ LISTENING_TIME = "track_id string, user_id string, seconds bigint"
 
 def start_listening_time(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "5 minutes",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running listening seconds per (track, user), upserted as totals every trigger."""
-    use_disk_state(spark)
+    """Count listening seconds per (track, user); every trigger adds its sessions to the counters."""
     plays = file_stream(spark, source, PLAYS_SCHEMA, max_files_per_trigger)
-    totals = (plays.where(valid_session()).groupBy("track_id", "user_id")
-              .agg(F.sum(session_seconds()).cast("bigint").alias("seconds")))
-    sink = BatchTable(f"{state_dir}/counters", ["track_id", "user_id"], newest)
-    return run(totals, f"{state_dir}/_checkpoints/counters", batch=sink.write_batch, trigger=trigger)
+    return _collect(plays, state_dir, "counters", trigger, lambda batch: (
+        batch.where(valid_session()).groupBy("track_id", "user_id")
+        .agg(F.sum(session_seconds()).cast("bigint").alias("seconds"))))
+
+
+def listening_time(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counter table so far, one row per track and user."""
+    return sum_batches(_collected(spark, state_dir, "counters", LISTENING_TIME), ["track_id", "user_id"])
 
 
 def stream_listening_time(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -110,7 +121,41 @@ def stream_listening_time(spark: SparkSession, data_dir: str, source: str | None
     """Replay the session stream; returns the counter table (one row per track and user)."""
     state = _state(spark, "stream_listening_time", state_dir)
     start_listening_time(spark, _source(data_dir, "plays", source), state, trigger, max_files_per_trigger)
-    return BatchTable(f"{state}/counters", ["track_id", "user_id"], newest).read(spark, LISTENING_TIME)
+    return listening_time(spark, state)
+
+
+# -- Listening log ------------------------------------------------------------------
+
+PAIR = ["user_id", "track_id"]
+COUNTERS = "user_id string, track_id string, " + ", ".join(f"{c} bigint" for c in LISTEN_COUNTS)
+
+
+def start_counters(spark: SparkSession, log_dir: str, state_dir: str, trigger: str | None = "5 minutes",
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Follow a folder of listening logs and add each new file's valid lines to the counters.
+
+    The stream's checkpoint records which files are loaded.
+    """
+    lines = file_stream(spark, log_dir, LISTEN_SCHEMA, max_files_per_trigger)
+    return _collect(lines, state_dir, "pairs", trigger, lambda batch: (
+        batch.where(valid_listen()).groupBy(*PAIR)
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in LISTEN_COUNTS])))
+
+
+def counters(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counter table so far, one row per user and track."""
+    return sum_batches(_collected(spark, state_dir, "pairs", COUNTERS), PAIR)
+
+
+def increment_counters(spark: SparkSession, log_dir: str, state_dir: str | None = None,
+                       files_per_batch: int = 1) -> DataFrame:
+    """Load the log files that the counter table lacks, oldest first, and return the table.
+
+    A job that stops resumes with the next file, and no file is ever added twice.
+    """
+    state = _state(spark, "increment_counters", state_dir)
+    start_counters(spark, log_dir, state, None, files_per_batch)
+    return counters(spark, state)
 
 
 # -- Readings and points from events ----------------------------------------------
@@ -120,12 +165,16 @@ RUNNING_MAX = "place string, max_temperature double"
 
 def start_running_max(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "10 seconds",
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Highest temperature so far per place; a silent place keeps its maximum in state."""
-    use_disk_state(spark)
-    reads = readings(file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger))
-    maxima = reads.groupBy("place").agg(F.max("temperature").alias("max_temperature"))
-    sink = BatchTable(f"{state_dir}/maxima", ["place"], newest)
-    return run(maxima, f"{state_dir}/_checkpoints/maxima", batch=sink.write_batch, trigger=trigger)
+    """Highest temperature of each place that a trigger brings."""
+    events = file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger)
+    return _collect(events, state_dir, "maxima", trigger, lambda batch: (
+        readings(batch).groupBy("place").agg(F.max("temperature").alias("max_temperature"))))
+
+
+def running_max(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The highest temperature per place so far; a place that falls silent keeps its maximum."""
+    maxima = _collected(spark, state_dir, "maxima", RUNNING_MAX)
+    return maxima.groupBy("place").agg(F.max("max_temperature").alias("max_temperature"))
 
 
 def stream_running_max(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -133,24 +182,26 @@ def stream_running_max(spark: SparkSession, data_dir: str, source: str | None =
     """Replay the readings; returns the maximum per place."""
     state = _state(spark, "stream_running_max", state_dir)
     start_running_max(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    return BatchTable(f"{state}/maxima", ["place"], newest).read(spark, RUNNING_MAX)
+    return running_max(spark, state)
 
 
 RATIO = "points bigint, inside bigint"
 RATIO_WINDOWS = "window_start timestamp_ntz, points bigint, inside bigint"
 
 
+def _inside(grouped: GroupedData) -> DataFrame:
+    return grouped.agg(F.count(F.lit(1)).alias("points"), F.count_if(inside_unit_circle()).alias("inside"))
+
+
 def _with_ratio(df: DataFrame) -> DataFrame:
-    return df.withColumn("ratio", F.lit(4.0) * F.col("inside") / F.col("points"))
+    return df.where("points > 0").withColumn("ratio", F.lit(4.0) * F.col("inside") / F.col("points"))
 
 
 def start_ratio_cumulative(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Points and points inside the unit circle over the whole stream so far."""
-    pts = points(file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger))
-    totals = pts.agg(F.count(F.lit(1)).alias("points"), F.count_if(inside_unit_circle()).alias("inside"))
-    sink = BatchTable(f"{state_dir}/totals", [], newest)
-    return run(totals, f"{state_dir}/_checkpoints/totals", batch=sink.write_batch, trigger=trigger)
+    events = file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger)
+    return _collect(events, state_dir, "totals", trigger, lambda batch: _inside(points(batch).groupBy()))
 
 
 def stream_ratio_cumulative(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -158,28 +209,16 @@ def stream_ratio_cumulative(spark: SparkSession, data_dir: str, source: str | No
     """Replay the points; returns ``points, inside, ratio`` over all of them."""
     state = _state(spark, "stream_ratio_cumulative", state_dir)
     start_ratio_cumulative(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    return _with_ratio(BatchTable(f"{state}/totals", [], newest).read(spark, RATIO))
+    return _with_ratio(sum_batches(_collected(spark, state, "totals", RATIO), []))
 
 
 def start_ratio_tumbling(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Points and points inside per ten-second window of the points' time stamps.
-
-    Each trigger counts only its new points per window and appends those
-    partial counts; the window totals are their sums, so a late point still
-    lands in its own window.
-    """
-    sink = BatchTable(f"{state_dir}/windows", ["window_start"], F.sum)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        partial = (points(batch).groupBy(F.window("ts", "10 seconds").alias("w"))
-                   .agg(F.count(F.lit(1)).alias("points"), F.count_if(inside_unit_circle()).alias("inside"))
-                   .select(F.col("w.start").alias("window_start"), "points", "inside"))
-        sink.write_batch(partial, batch_id)
-
+    """Points and points inside per ten-second window of the points' time stamps."""
     events = file_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger)
-    return run(events, f"{state_dir}/_checkpoints/windows", output_mode="append", batch=count,
-               trigger=trigger)
+    return _collect(events, state_dir, "windows", trigger, lambda batch: (
+        _inside(points(batch).groupBy(F.window("ts", "10 seconds").alias("w")))
+        .select(F.col("w.start").alias("window_start"), "points", "inside")))
 
 
 def stream_ratio_tumbling(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -187,25 +226,21 @@ def stream_ratio_tumbling(spark: SparkSession, data_dir: str, source: str | None
     """Replay the points; returns ``window_start, points, inside, ratio`` per window."""
     state = _state(spark, "stream_ratio_tumbling", state_dir)
     start_ratio_tumbling(spark, _source(data_dir, "events", source), state, None, max_files_per_trigger)
-    sink = BatchTable(f"{state}/windows", ["window_start"], F.sum)
-    return _with_ratio(sink.read(spark, RATIO_WINDOWS))
+    return _with_ratio(sum_batches(_collected(spark, state, "windows", RATIO_WINDOWS), ["window_start"]))
 
 
 # -- Gate entries -------------------------------------------------------------------
 
 FARE_COUNTS = "station string, taps bigint, cards bigint"
-PANES = "pane_start timestamp_ntz, entries bigint"
 
 
 def start_fare_mix(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running tap and card counts per station since the stream started."""
-    use_disk_state(spark)
+    """Tap and card counts per station since the stream started."""
     taps = file_stream(spark, source, TAPS_SCHEMA, max_files_per_trigger)
-    counts = (taps.where(F.col("badge_id").isNotNull()).groupBy("station")
-              .agg(F.count(F.lit(1)).alias("taps"), F.count_if(is_card(F.col("badge_id"))).alias("cards")))
-    sink = BatchTable(f"{state_dir}/stations", ["station"], newest)
-    return run(counts, f"{state_dir}/_checkpoints/stations", batch=sink.write_batch, trigger=trigger)
+    return _collect(taps, state_dir, "stations", trigger, lambda batch: (
+        batch.where(F.col("badge_id").isNotNull()).groupBy("station")
+        .agg(F.count(F.lit(1)).alias("taps"), F.count_if(is_card(F.col("badge_id"))).alias("cards"))))
 
 
 def stream_fare_mix(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -213,12 +248,13 @@ def stream_fare_mix(spark: SparkSession, data_dir: str, source: str | None = Non
     """Replay the gate entries; returns ticket and card percentages per station."""
     state = _state(spark, "stream_fare_mix", state_dir)
     start_fare_mix(spark, _source(data_dir, "badge_taps", source), state, None, max_files_per_trigger)
-    return fare_shares(BatchTable(f"{state}/stations", ["station"], newest).read(spark, FARE_COUNTS))
+    return fare_shares(sum_batches(_collected(spark, state, "stations", FARE_COUNTS), ["station"]))
 
 
 RIDERS = "window_end timestamp_ntz, riders bigint"
 BOARD = RIDERS + ", busiest_station string, station_riders bigint"
-STATION_PANES = "pane_start timestamp_ntz, station string, entries bigint"
+PANES = "pane_start timestamp_ntz, entries bigint"
+STATION_PANES = PANES + ", station string"
 
 
 def start_occupancy(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "30 seconds",
@@ -230,17 +266,22 @@ def start_occupancy(spark: SparkSession, source: str, state_dir: str, trigger: s
 
 def _publish_panes(taps: DataFrame, state_dir: str, trigger: str | None, by: list[str], schema: str,
                    figures: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
-    """Count entries per 30-second pane and publish ``figures`` of the days that new entries reach."""
-    panes = BatchTable(f"{state_dir}/panes", ["pane_start", *by], F.sum)
-    published = BatchTable(f"{state_dir}/riders", ["window_end"], newest)
+    """Count entries per 30-second pane and publish ``figures`` for the instants that new entries reach.
 
+    An entry reaches the 45 minutes after it, which may go on into the next day.  So the figures of a day
+    need all panes of this day and of the day before, whichever batch brought them.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.groupBy(F.window("tapped_at", "30 seconds").alias("w"), *by)
-                   .agg(F.count(F.lit(1)).alias("entries"))
-                   .select(F.col("w.start").alias("pane_start"), *by, "entries"))
-        added = panes.write_batch(partial, batch_id)
-        near = _around(panes.read(batch.sparkSession, schema), "pane_start", added)
-        published.write_batch(figures(near, added), batch_id)
+        added = (batch.groupBy(F.window("tapped_at", "30 seconds").alias("w"), *by)
+                 .agg(F.count(F.lit(1)).alias("entries"))
+                 .select(F.col("w.start").alias("pane_start"), "entries", *by)).persist()
+        add_batch(added, f"{state_dir}/panes", batch_id, "pane_start")
+        reached = [r.day for r in _reach(added).select(F.col("day").cast("date")).distinct().collect()]
+        needed = {day - timedelta(days=back) for day in reached for back in (0, 1)}
+        panes = read_batches(batch.sparkSession, f"{state_dir}/panes", schema).where(F.col("day").isin(needed))
+        known = sum_batches(panes, ["pane_start", *by])
+        add_batch(figures(known, added), f"{state_dir}/riders", batch_id, "window_end")
+        added.unpersist()
 
     return run(taps, f"{state_dir}/_checkpoints/panes", output_mode="append", batch=publish, trigger=trigger)
 
@@ -249,7 +290,7 @@ def _seconds(n: int) -> F.Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def _reach(panes: DataFrame, span_seconds: int, step_seconds: int) -> DataFrame:
+def _reach(panes: DataFrame, span_seconds: int = 45 * 60, step_seconds: int = 30) -> DataFrame:
     """The panes with the ``first`` and ``last`` instant that they count for, on each ``day`` of these."""
     first = F.col("pane_start") + _seconds(step_seconds)
     last = F.col("pane_start") + _seconds(span_seconds)
@@ -267,25 +308,31 @@ def occupancy_from_panes(panes: DataFrame, added: DataFrame | None = None, by: S
     ``s + span``.  The running level is a window sum per calendar day (each
     pane also joins the next day when its reach crosses midnight), so a
     window never holds more than a day of panes whatever the data volume.
-    Only the instants where the level is positive are generated, and only on
-    the days that the panes ``added`` reach, if given.
+    Only the instants where the level is positive are generated.  With ``added``
+    panes, these are, for each day, the instants from the first to the last that
+    they reach; ``panes`` must hold all panes that count for them.
     """
     step, one_day = _seconds(step_seconds), F.make_dt_interval(F.lit(1))
     reach = _reach(panes, span_seconds, step_seconds)
+    low, high = F.col("day"), F.col("day") + one_day
     if added is not None:
-        days = _reach(added, span_seconds, step_seconds).select("day").distinct()
-        reach = reach.join(days, "day", "left_semi")
-    events = (reach.select("day", *by, F.col("first").alias("at"), F.col("entries").alias("delta"))
-              .unionByName(reach.select("day", *by, (F.col("last") + step).alias("at"),
+        wanted = _reach(added, span_seconds, step_seconds).groupBy("day").agg(
+            F.min("first").alias("low"), (F.max("last") + step).alias("high"))
+        reach = reach.join(wanted, "day")
+        low, high = F.greatest(low, "low"), F.least(high, "high")
+    reach = reach.withColumns({"low": low, "high": high})
+    span = ["day", "low", "high"]
+    events = (reach.select(*span, *by, F.col("first").alias("at"), F.col("entries").alias("delta"))
+              .unionByName(reach.select(*span, *by, (F.col("last") + step).alias("at"),
                                         (-F.col("entries")).alias("delta")))
-              .groupBy("day", *by, "at").agg(F.sum("delta").alias("delta")))
+              .groupBy(*span, *by, "at").agg(F.sum("delta").alias("delta")))
     order = Window.partitionBy("day", *by).orderBy("at")
     levels = events.select(
-        "day", *by, "at",
+        "low", "high", *by, "at",
         F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("riders"),
         F.lead("at").over(order).alias("next_at"))
-    lo = F.greatest(F.col("at"), F.col("day"))
-    hi = F.least(F.coalesce(F.col("next_at"), F.col("day") + one_day), F.col("day") + one_day)
+    lo = F.greatest("at", "low")
+    hi = F.least(F.coalesce("next_at", "high"), F.col("high"))
     return (levels.where((F.col("riders") > 0) & (lo < hi))
             .select(F.explode(F.sequence(lo, hi - step, step)).alias("window_end"), *by,
                     F.col("riders").cast("bigint").alias("riders")))
@@ -296,7 +343,7 @@ def stream_occupancy(spark: SparkSession, data_dir: str, source: str | None = No
     """Replay the gate entries; returns riders in the network every 30 seconds."""
     state = _state(spark, "stream_occupancy", state_dir)
     start_occupancy(spark, _source(data_dir, "badge_taps", source), state, None, max_files_per_trigger)
-    return BatchTable(f"{state}/riders", ["window_end"], newest).read(spark, RIDERS)
+    return newest_batch(read_batches(spark, f"{state}/riders", RIDERS), ["window_end"])
 
 
 def start_metro_board(spark: SparkSession, source: str, state_dir: str, trigger: str | None = "30 seconds",
@@ -330,7 +377,7 @@ def metro_board(spark: SparkSession, state_dir: str) -> DataFrame:
 
     Instants up to 45 minutes after the last entry are there too, with the riders known by now.
     """
-    return BatchTable(f"{state_dir}/riders", ["window_end"], newest).read(spark, BOARD)
+    return newest_batch(read_batches(spark, f"{state_dir}/riders", BOARD), ["window_end"])
 
 
 def live_metro_board(spark: SparkSession, source: str, state_dir: str | None = None,
@@ -345,6 +392,7 @@ def live_metro_board(spark: SparkSession, source: str, state_dir: str | None = N
 
 TAG_WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, tag string, count bigint"
 CHARTS = "window_start timestamp_ntz, window_end timestamp_ntz, rank int, tag string, count bigint"
+TAG_KEY = ["window_start", "window_end", "tag"]
 TOP = 10
 
 
@@ -353,30 +401,43 @@ def start_tag_windows(spark: SparkSession, source: str, state_dir: str, length:
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count tags per event-time window (tumbling, or sliding by ``slide``) and publish each window's top ten.
 
-    Each trigger appends the partial counts of its new posts and ranks the
-    windows they touch anew, so late posts correct a published chart.
+    A window is published once it is over: when a tag of a window that begins at its end or later has come
+    in.  Late tags correct the charts that they belong to.
     """
-    counts = BatchTable(f"{state_dir}/tag_counts", ["window_start", "window_end", "tag"], F.sum)
-    charts = _charts(state_dir)
     window = F.window("posted_at", length, slide) if slide else F.window("posted_at", length)
+    latest: list[datetime | None] = []  # start of the latest window so far, read back after a restart
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         tags = batch.select("posted_at", F.explode(tag_tokens(F.col("text"), pattern)).alias("tag"))
-        partial = (tags.groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "tag", "count"))
-        added = counts.write_batch(partial, batch_id)
-        near = _around(counts.read(batch.sparkSession, TAG_WINDOWS), "window_start", added, days=0)
-        touched = near.join(added.select("window_start").distinct(), "window_start", "left_semi")
-        charts.write_batch(rank_tags(touched), batch_id)
+        added = (tags.groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
+                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "tag", "count")).persist()
+        add_batch(added, f"{state_dir}/tag_counts", batch_id, "window_start")
+        counts = _tag_counts(spark, state_dir)
+        if not latest:
+            latest.append(counts.where(F.col("batch_id") < batch_id).agg(F.max("window_start")).first()[0])
+        before, newest = latest[0], added.agg(F.max("window_start")).first()[0]
+        if newest is not None:
+            latest[0] = newest = max(newest, before or newest)
+            days = [r.day for r in added.select(F.col("window_start").cast("date").alias("day")).distinct().collect()]
+            # A window that was open before began a day ago at most.
+            near, due = F.col("day").isin(days), F.col("touched")
+            if before is not None:
+                near |= F.col("day") >= before.date() - timedelta(days=1)
+                due |= F.col("window_end") > F.lit(before)
+            closed = sum_batches(counts.where(near & (F.col("window_end") <= F.lit(newest))), TAG_KEY)
+            touched = added.select("window_start", F.lit(True).alias("touched")).distinct()
+            charts = rank_tags(closed.join(touched, "window_start", "left").where(due).drop("touched"))
+            add_batch(charts, f"{state_dir}/charts", batch_id, "window_start")
+        added.unpersist()
 
     posts = file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    return run(posts, f"{state_dir}/_checkpoints/tag_counts", output_mode="append", batch=count,
-               trigger=trigger)
+    return run(posts, f"{state_dir}/_checkpoints/tag_counts", output_mode="append", batch=publish, trigger=trigger)
 
 
-def _charts(state_dir: str) -> BatchTable:
-    return BatchTable(f"{state_dir}/charts", ["window_start", "window_end", "rank"], newest)
+def _tag_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_batches(spark, f"{state_dir}/tag_counts", TAG_WINDOWS)
 
 
 def rank_tags(counts: DataFrame, top: int = TOP) -> DataFrame:
@@ -386,13 +447,15 @@ def rank_tags(counts: DataFrame, top: int = TOP) -> DataFrame:
 
 
 def top_tags_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The charts of the windows that are over while ``start_tag_windows`` goes on.
+    """The charts that ``start_tag_windows`` has published: those of all windows that are over."""
+    return newest_batch(read_batches(spark, f"{state_dir}/charts", CHARTS), ["window_start", "window_end", "rank"])
 
-    A window is over once a tag of a window after its end has come in.
-    """
-    charts = _charts(state_dir).read(spark, CHARTS)
-    newest_start = charts.agg(F.max("window_start")).scalar()
-    return charts.where(F.col("window_end") <= newest_start)
+
+def all_top_tags(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The published charts and those of the windows still open, for a stream that has ended."""
+    counts = _tag_counts(spark, state_dir)
+    still_open = counts.where(F.col("window_end") > counts.agg(F.max("window_start")).scalar())
+    return top_tags_so_far(spark, state_dir).unionByName(rank_tags(sum_batches(still_open, TAG_KEY)))
 
 
 def with_previous_rank(charts: DataFrame, slide_seconds: int = 10) -> DataFrame:
@@ -408,7 +471,7 @@ def _tag_windows(spark: SparkSession, data_dir: str, name: str, length: str, sli
     state = _state(spark, name, state_dir)
     start_tag_windows(spark, _source(data_dir, "posts", source), state, length, slide, None, pattern,
                       max_files_per_trigger)
-    return _charts(state).read(spark, CHARTS)
+    return all_top_tags(spark, state)
 
 
 def live_hashtag_chart(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -447,32 +510,26 @@ TAG_SKETCH = ("tokens bigint, sketch struct<sketch: binary, maxItemsTracked: int
               " itemDataTypeDDL: string>")
 
 
-def _tag_sketch(state_dir: str) -> BatchTable:
-    def merge(column: str) -> F.Column:
-        return F.sum(column) if column == "tokens" else F.expr(f"approx_top_k_combine({column}, {TRACKED_TAGS})")
-
-    return BatchTable(f"{state_dir}/tag_sketch", [], merge)
-
-
 def start_tag_sketch(spark: SparkSession, source: str, state_dir: str, trigger: str | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Sketch how often each tag occurs; a sketch has a bounded size however many tags there are."""
-    sketches = _tag_sketch(state_dir)
-
-    def sketch(batch: DataFrame, batch_id: int) -> None:
+    def sketch(batch: DataFrame) -> DataFrame:
         tags = batch.select(F.explode(tag_tokens(F.col("text"))).alias("tag"))
-        sketches.write_batch(tags.agg(F.count(F.lit(1)).alias("tokens"), F.expr(
-            f"approx_top_k_accumulate(tag, {TRACKED_TAGS})").alias("sketch")), batch_id)
+        return tags.agg(F.count(F.lit(1)).alias("tokens"),
+                        F.expr(f"approx_top_k_accumulate(tag, {TRACKED_TAGS})").alias("sketch"))
 
     posts = file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    return run(posts, f"{state_dir}/_checkpoints/tag_sketch", output_mode="append", batch=sketch, trigger=trigger)
+    return _collect(posts, state_dir, "tag_sketch", trigger, sketch)
 
 
 def frequent_tags(spark: SparkSession, state_dir: str, support: float = 0.001) -> DataFrame:
     """Tags with at least ``support`` of all tag tokens so far, with their estimated counts."""
     most = min(TRACKED_TAGS, int(2 / support))
-    return (_tag_sketch(state_dir).read(spark, TAG_SKETCH)
-            .select("tokens", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    once = _collected(spark, state_dir, "tag_sketch", TAG_SKETCH).groupBy("batch_id").agg(
+        F.any_value("tokens").alias("tokens"), F.any_value("sketch").alias("sketch"))
+    merged = once.groupBy().agg(F.sum("tokens").alias("tokens"),
+                                F.expr(f"approx_top_k_combine(sketch, {TRACKED_TAGS})").alias("sketch"))
+    return (merged.where("tokens > 0").select("tokens", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
             .where(F.col("count") >= F.lit(support) * F.col("tokens"))
             .select(F.col("item").alias("tag"), F.col("count").cast("double").alias("est_count")))
 

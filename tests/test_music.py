@@ -1,12 +1,11 @@
-"""Music jobs against SQL statements, plus the counter table's resume and batching laws."""
+"""Music jobs against SQL statements, and the text of the track report."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import music
-from tests.conftest import assert_same_rows, data_dir, duckdb_rows, normalise
+from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 SCALES = ["sf0.001", "odd"]
 
@@ -19,7 +18,6 @@ CASES = [
     (music.track_report, music.TRACK_REPORT_SQL),
     (music.hit_parade, music.HIT_PARADE_SQL),
     (music.tracks_liked_together, music.TRACKS_LIKED_TOGETHER_SQL),
-    (music.increment_counters, music.INCREMENT_COUNTERS_SQL),
     (music.avg_fan_age_by_artist, music.AVG_FAN_AGE_BY_ARTIST_SQL),
     (music.track_ranking_by_time, music.TRACK_RANKING_BY_TIME_SQL),
     (music.track_listener_map, music.TRACK_LISTENER_MAP_SQL),
@@ -45,51 +43,6 @@ def test_approx_listeners_within_five_percent(spark, scale):
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
-def test_counters_resume_without_double_counting(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    listens = spark.read.parquet(f"{folder}/listens.parquet")
-    files = sorted(r.source_file for r in listens.select("source_file").distinct().collect())
-    loader = music.CounterLoader(spark, str(tmp_path / "state"))
-    loader.commit(listens.where(F.col("source_file") == files[0]), files[:1])
-    # A stopped job restarts: only the files not yet loaded are added.
-    resumed = music.increment_counters(spark, folder, state_dir=str(tmp_path / "state"), files_per_batch=1)
-    again = music.increment_counters(spark, folder, state_dir=str(tmp_path / "state"))
-    want = normalise(duckdb_rows(music.MERGE_LISTENS_SQL, folder))
-    assert normalise([tuple(r) for r in resumed.collect()]) == want
-    assert normalise([tuple(r) for r in again.collect()]) == want
-
-
-def test_counters_ignore_a_batch_cut_short(spark, tmp_path):
-    folder = data_dir("odd")
-    listens = spark.read.parquet(f"{folder}/listens.parquet")
-    state = tmp_path / "state"
-    # A batch whose counts were written but whose commit marker never was.
-    listens.limit(5).select("user_id", "track_id", "local_plays", "radio_plays", "skips").write.parquet(
-        str(state / "d00000001-cutshort" / "counts"))
-    result = music.increment_counters(spark, folder, state_dir=str(state), files_per_batch=2)
-    want = normalise(duckdb_rows(music.MERGE_LISTENS_SQL, folder))
-    assert normalise([tuple(r) for r in result.collect()]) == want
-
-
-def test_counters_compact_and_keep_totals(spark, tmp_path):
-    folder = data_dir("odd")
-    listens = spark.read.parquet(f"{folder}/listens.parquet")
-    loader = music.CounterLoader(spark, str(tmp_path / "state"), compact_every=2)
-    result = loader.load(listens, files_per_batch=1)
-    tables = [p for p in (tmp_path / "state").iterdir() if p.name.startswith("t")]
-    assert tables
-    want = normalise(duckdb_rows(music.MERGE_LISTENS_SQL, folder))
-    assert normalise([tuple(r) for r in result.collect()]) == want
-    assert normalise([tuple(r) for r in loader.compact().collect()]) == want
-
-
-def test_counters_do_not_depend_on_batching(spark):
-    folder = data_dir("odd")
-    one = music.increment_counters(spark, folder, files_per_batch=1)
-    all_at_once = music.increment_counters(spark, folder, files_per_batch=1000)
-    assert sorted(one.collect()) == sorted(all_at_once.collect())
-
-
 def test_report_text_is_tab_separated(spark, tmp_path):
     folder = data_dir("sf0.001")
     table = music.track_report(spark, folder, out_dir=str(tmp_path))

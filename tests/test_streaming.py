@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import stats, transit
+from quarry.plans import music, stats, transit
 from quarry.streaming import jobs
-from quarry.streaming.harness import BatchTable, newest
+from quarry.streaming.harness import add_batch, newest_batch, sum_batches
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -106,17 +106,24 @@ def test_delimited_stream_equals_batch_scan(spark, tmp_path):
     assert sorted(r[0] for r in got if not r[3]) == [1, 2, 5]
 
 
-@pytest.mark.parametrize("rule,expected", [(newest, {"a": 7, "b": 1}), (F.sum, {"a": 28, "b": 1})])
-def test_batches_are_merged_regularly(spark, tmp_path, rule, expected):
-    table = BatchTable(str(tmp_path), ["k"], rule, merge_every=3)
-    assert table.read(spark, "k string, n bigint").isEmpty() and table.last_batch(spark) == -1
-    for batch in range(8):
-        rows = [("a", batch)] + [("b", 1)] * (batch == 1)
-        for _ in range(1 + (batch in (2, 4))):  # a batch may be replayed, also the one that merges
-            table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), batch)
-    assert {r.k: r.n for r in table.read(spark, "k string, n bigint").collect()} == expected
-    assert table.last_batch(spark) == 7
-    assert len(table.read(spark, "k string, n bigint").inputFiles()) <= 3 * 4
+def test_a_batch_stored_again_counts_once(spark, tmp_path):
+    for batch, rows in [(0, [("a", 5), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, [("a", 4), ("c", 9)])]:
+        add_batch(spark.createDataFrame(rows, "k string, n bigint"), str(tmp_path / "table"), batch)
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert dict(sum_batches(stored, ["k"]).collect()) == {"a": 11, "b": 1, "c": 9}
+    assert dict(newest_batch(stored, ["k"]).collect()) == {"a": 4, "b": 1, "c": 9}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 1000])
+def test_log_files_are_added_once_however_often_the_job_runs(spark, tmp_path, files_per_batch):
+    folder, source, staging = data_dir("odd"), tmp_path / "source", tmp_path / "staging"
+    source.mkdir()
+    staging.mkdir()
+    files = _split("listens", folder, staging, 5)
+    for upto in (2, 5, 5):
+        _stage(files, staging, source, upto)
+        counted = jobs.increment_counters(spark, str(source), str(tmp_path / "state"), files_per_batch)
+    assert_same_rows(counted, music.MERGE_LISTENS_SQL, folder)
 
 
 def test_open_windows_are_not_in_the_running_chart(spark, tmp_path):
@@ -130,6 +137,38 @@ def test_open_windows_are_not_in_the_running_chart(spark, tmp_path):
     assert got == [("00:00:10", 1, "#tag1", None), ("00:00:20", 1, "#tag1", 1), ("00:00:30", 1, "#tag1", 1)]
 
 
+def test_late_tags_correct_closed_windows(spark, tmp_path):
+    # Made-up posts, one file and trigger for each; the third closes windows in which it has no tag.
+    source, state = tmp_path / "posts", str(tmp_path / "state")
+    published = []
+    for at, tag in [("2024-01-01 00:00:01", "#tag1"), ("2024-01-01 00:00:12", "#tag2"),
+                    ("2024-01-02 00:00:31", "#tag3"), ("2024-01-01 00:00:02", "#tag2"), ("2023-12-31 23:59:59", "#tag4")]:
+        post = spark.createDataFrame([(at, tag)], "posted_at string, text string")
+        post.select(F.col("posted_at").cast("timestamp_ntz"), "text").write.mode("append").parquet(str(source))
+        jobs.start_tag_windows(spark, str(source), state, "10 seconds")
+        charts = jobs.top_tags_so_far(spark, state).orderBy("window_end", "rank").collect()
+        published.append([(str(r.window_end)[8:], r["rank"], r.tag, r["count"]) for r in charts])
+    first, second = ("01 00:00:10", 1, "#tag1", 1), ("01 00:00:20", 1, "#tag2", 1)
+    corrected = [first, ("01 00:00:10", 2, "#tag2", 1), second]
+    assert published == [[], [first], [first, second], corrected, [("01 00:00:00", 1, "#tag4", 1), *corrected]]
+
+
+def test_a_day_old_entry_lowers_no_later_figure(spark, tmp_path):
+    # Made-up gate entries around midnight; the last one arrives a day late.
+    source, state = tmp_path / "taps", str(tmp_path / "state")
+    times = [["2024-03-02 23:50:10"] * 5 + ["2024-03-02 23:52:10", "2024-03-01 23:49:00"], ["2024-03-01 23:50:00"]]
+    figures = []
+    for some in times:
+        taps = spark.createDataFrame([(t, "1", "north") for t in some], "tapped_at string, badge_id string, station string")
+        taps.withColumn("tapped_at", F.col("tapped_at").cast("timestamp_ntz")).write.mode("append").parquet(str(source))
+        riders = jobs.stream_occupancy(spark, "", source=str(source), state_dir=state)
+        figures.append({str(r.window_end): r.riders for r in riders.collect()})
+    before, after = figures
+    assert before["2024-03-02 23:52:30"] == after["2024-03-02 23:52:30"] == 6
+    assert before["2024-03-02 00:30:00"] == 1 and after["2024-03-02 00:30:00"] == 2
+    assert all(after[t] - n in (0, 1) for t, n in before.items()) and "2024-03-02 00:35:00" in after
+
+
 def test_late_line_corrects_the_board_and_bad_lines_are_set_aside(spark, tmp_path):
     # Made-up gate log: the second file is late, and has a short line and one that names no real second.
     log, state = tmp_path / "log", str(tmp_path / "state")
