@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,34 +48,41 @@ def delimited_stream(spark: SparkSession, path: str, schema: StructType | str, s
     return parse_delimited(reader.text(path), schema, sep, keep_malformed, trim_trailing)
 
 
-def add_batch(rows: DataFrame, path: str, batch_id: int, day_of: str | None = None) -> None:
+def add_batch(rows: DataFrame, path: str, batch_id: int, week_of: str | None = None) -> None:
     """Append the rows of one micro-batch to the table folder ``path``, with the number of the batch.
 
-    With ``day_of``, a time column, files are kept apart by its calendar day, so a reader of few days
+    With ``week_of``, a time column, files are kept apart by its calendar week, so a reader of few days
     opens few files however long the stream has run.
     """
     marked = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if day_of is None:
+    if week_of is None:
         marked.write.mode("append").parquet(path)
     else:
-        marked.withColumn("day", F.col(day_of).cast("date")).write.mode("append").partitionBy("day").parquet(path)
+        day = F.col(week_of).cast("date")
+        (marked.withColumn("week", F.date_sub(day, F.weekday(day))).hint("rebalance", "week")
+         .write.mode("append").partitionBy("week").parquet(path))
+
+
+def monday(day: date) -> date:
+    """The first day of a day's week, by which ``add_batch`` keeps files apart."""
+    return day - timedelta(days=day.weekday())
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that ``add_batch`` stored with a ``day_of``; an empty table before the first batch."""
-    return read_or_empty(spark, path, f"{schema}, batch_id bigint, day date")
+    """All rows that ``add_batch`` stored with a ``week_of``; an empty table before the first batch."""
+    return read_or_empty(spark, path, f"{schema}, batch_id bigint, week date")
 
 
 def sum_batches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add up what the batches hold for each key; a batch stored twice counts once."""
-    values = [c for c in rows.columns if c not in (*key, "batch_id", "day")]
+    values = [c for c in rows.columns if c not in (*key, "batch_id", "week")]
     once = rows.groupBy(*key, "batch_id").agg(*[F.any_value(c).alias(c) for c in values])
     return once.groupBy(*key).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])
 
 
 def newest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key, what the latest batch with this key says."""
-    values = [c for c in rows.columns if c not in (*key, "batch_id", "day")]
+    values = [c for c in rows.columns if c not in (*key, "batch_id", "week")]
     return (rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
             .select(*key, *[F.col(f"_newest.{c}").alias(c) for c in values]))
 

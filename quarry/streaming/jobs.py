@@ -33,8 +33,8 @@ from quarry.plans.music import LISTEN_SCHEMA
 from quarry.plans.transit import fare_shares
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_or_empty
-from quarry.streaming.harness import (add_batch, delimited_stream, file_stream, newest_batch, read_batches, run,
-                                      sum_batches)
+from quarry.streaming.harness import (add_batch, delimited_stream, file_stream, monday, newest_batch, read_batches,
+                                      run, sum_batches)
 
 PLAYS_SCHEMA = "user_id string, track_id string, start_s bigint, end_s bigint, arrived_at timestamp_ntz"
 TAPS_SCHEMA = "tapped_at timestamp_ntz, badge_id string, station string"
@@ -277,8 +277,8 @@ def _publish_panes(taps: DataFrame, state_dir: str, trigger: str | None, by: lis
                  .select(F.col("w.start").alias("pane_start"), "entries", *by)).persist()
         add_batch(added, f"{state_dir}/panes", batch_id, "pane_start")
         reached = [r.day for r in _reach(added).select(F.col("day").cast("date")).distinct().collect()]
-        needed = {day - timedelta(days=back) for day in reached for back in (0, 1)}
-        panes = read_batches(batch.sparkSession, f"{state_dir}/panes", schema).where(F.col("day").isin(needed))
+        needed = {monday(day - timedelta(days=back)) for day in reached for back in (0, 1)}
+        panes = read_batches(batch.sparkSession, f"{state_dir}/panes", schema).where(F.col("week").isin(needed))
         known = sum_batches(panes, ["pane_start", *by])
         add_batch(figures(known, added), f"{state_dir}/riders", batch_id, "window_end")
         added.unpersist()
@@ -421,10 +421,10 @@ def start_tag_windows(spark: SparkSession, source: str, state_dir: str, length:
         if newest is not None:
             latest[0] = newest = max(newest, before or newest)
             days = [r.day for r in added.select(F.col("window_start").cast("date").alias("day")).distinct().collect()]
-            # A window that was open before began a day ago at most.
-            near, due = F.col("day").isin(days), F.col("touched")
+            # A window that was open before began a day earlier at most.
+            near, due = F.col("week").isin({monday(day) for day in days}), F.col("touched")
             if before is not None:
-                near |= F.col("day") >= before.date() - timedelta(days=1)
+                near |= F.col("week") >= monday(before.date() - timedelta(days=1))
                 due |= F.col("window_end") > F.lit(before)
             closed = sum_batches(counts.where(near & (F.col("window_end") <= F.lit(newest))), TAG_KEY)
             touched = added.select("window_start", F.lit(True).alias("touched")).distinct()
