@@ -12,20 +12,22 @@ coordinate layout, whose rows never grow with the matrix size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def from_vectors(df: DataFrame, index: str, vector: str, scale: int = 100) -> DataFrame:
-    """Rows ``(i, row)``: each element ``x`` becomes ``floor(x * scale)`` as a 64-bit integer.
+def from_vectors(df: DataFrame, index: str, vector: str, scale: int = 100, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(i, row)`` and the columns to ``keep``: each element ``x`` becomes ``floor(x * scale)`` as a 64-bit integer.
 
     Elements are widened to double before scaling; a null element gives a
     null cell and a null vector no row.
     """
     cells = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
-    return df.where(F.col(vector).isNotNull()).select(F.col(index).alias("i"), cells.alias("row"))
+    return df.where(F.col(vector).isNotNull()).select(F.col(index).alias("i"), cells.alias("row"), *keep)
 
 
 def get(rows: DataFrame, i: int | F.Column, j: int) -> DataFrame:
@@ -85,16 +87,63 @@ def equals(a: DataFrame, b: DataFrame) -> DataFrame:
     return pairs.agg(F.coalesce(F.bool_and(row_equal), F.lit(True)).alias("equal"))
 
 
-def multiply(a_coords: DataFrame, b_coords: DataFrame) -> DataFrame:
-    """``A x B`` in coordinate form for any m x k by k x n operands (null cells skipped).
+# Rows and columns of a tile.
+TILE = 256
+
+
+def multiply(a: DataFrame, b: DataFrame, a_columns: int, b_rows: int, tile: int = TILE) -> DataFrame:
+    """``A x B`` in coordinate form, for ``a`` in row form and ``b`` in coordinate form.
 
-    A join on the shared dimension followed by a sum per output cell; the
-    partial sums combine before the shuffle.
+    A cell ``(i, j)`` is there if some ``k`` has both ``A[i][k]`` and ``B[k][j]``.  ``a_columns`` and ``b_rows``
+    are the inner sizes; the product is refused if they differ.
+
+    Both matrices are cut into tiles, and tiles of the same ``k`` meet and are multiplied as dense blocks, so
+    no more than one row for each cell of a tile's product is shuffled.  If one matrix is small, Spark sends it
+    to every task; if few tile columns hold most of ``A``, it splits them over tasks.
     """
-    left = a_coords.where(F.col("v").isNotNull()).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
-    right = b_coords.where(F.col("v").isNotNull()).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    return (left.join(right, "k").groupBy("i", "j")
-            .agg(F.sum(F.col("a") * F.col("b")).cast("bigint").alias("v")))
+    if a_columns != b_rows:
+        raise ValueError(f"a matrix of {a_columns} columns cannot be multiplied by one of {b_rows} rows")
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("row") - 1) / tile).cast("int")), lambda at: F.struct(
+        at.cast("bigint").alias("k_tile"), F.slice("row", at * tile + 1, F.lit(tile)).alias("part")))
+    left = (a.where(F.size("row") > 0).select("i", F.inline(parts))
+            .groupBy(F.floor(F.col("i") / tile).alias("i_tile"), "k_tile")
+            .agg(F.collect_list(F.struct("i", "part")).alias("a")))
+    right = (b.where(F.col("v").isNotNull())
+             .groupBy(F.floor(F.col("i") / tile).alias("k_tile"), F.floor(F.col("j") / tile).alias("j_tile"))
+             .agg(F.collect_list(F.struct(F.pmod("i", F.lit(tile)).alias("k"), "j", "v")).alias("b")))
+    return (left.join(right, "k_tile").select("a", "b").mapInArrow(_tile_products(tile), "i bigint, j bigint, v bigint")
+            .groupBy("i", "j").agg(F.sum("v").cast("bigint").alias("v")))
+
+
+def _tile_products(tile: int):
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column("a"), batch.column("b")):
+                block, known = _dense(a.values.field("part"), tile)
+                k, j, v = (b.values.field(c).to_numpy() for c in ("k", "j", "v"))
+                columns, at = np.unique(j, return_inverse=True)
+                other, other_known = np.zeros((2, tile, len(columns)), np.int64)
+                np.add.at(other, (k, at), v)
+                other_known[k, at] = 1
+                # Counts of at most a tile's width are exact as floats, whose products are fast.
+                p, q = np.nonzero(known.astype(np.float32) @ other_known.astype(np.float32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a.values.field("i").to_numpy()[p]), pa.array(columns[q]), pa.array((block @ other)[p, q])],
+                    names=["i", "j", "v"])
+
+    return products
+
+
+def _dense(rows: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of integers as a dense block, and where it has a value that is not null."""
+    lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    values = rows.flatten()
+    row_of = np.repeat(np.arange(len(lengths)), lengths)
+    col_of = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    dense, known = np.zeros((2, len(lengths), width), np.int64)
+    dense[row_of, col_of] = values.fill_null(0).to_numpy(zero_copy_only=False)
+    known[row_of, col_of] = values.is_valid().to_numpy(zero_copy_only=False)
+    return dense, known
 
 
 def gram(rows: DataFrame) -> DataFrame:
@@ -117,15 +166,7 @@ def gram(rows: DataFrame) -> DataFrame:
             width = int(lengths.max()) if len(lengths) else 0
             if width == 0:
                 continue
-            values = rows.flatten()
-            row_of = np.repeat(np.arange(len(lengths)), lengths)
-            starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            col_of = np.arange(len(values)) - starts
-            present = values.is_valid().to_numpy(zero_copy_only=False)
-            dense = np.zeros((len(lengths), width), dtype=np.int64)
-            mask = np.zeros((len(lengths), width), dtype=np.int64)
-            dense[row_of, col_of] = values.fill_null(0).to_numpy(zero_copy_only=False)
-            mask[row_of, col_of] = present
+            dense, mask = _dense(rows, width)
             sums = dense.T @ dense
             counts = mask.T @ mask
             p, q = np.nonzero(counts)

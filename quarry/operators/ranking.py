@@ -30,19 +30,19 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
+    # The id holds the partition above its lower 33 bits and the row's place in the partition in them.
+    place = F.monotonically_increasing_id()
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_place", place).checkpoint()
+    ranged = ranged.withColumn("_range", F.shiftright("_place", 33))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
         (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"))
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    local = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     numbered = ranged.join(F.broadcast(offsets), "_range")
-    return (numbered.withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + local
-                                       + F.lit(start - 1)).cast("bigint"))
-            .drop("_range", "_before"))
+    return (numbered.withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + local + F.lit(start)).cast("bigint"))
+            .drop("_range", "_before", "_place"))
 
 
 def best_per_group(df: DataFrame, group: Sequence[str], rank_by: Sequence[Column],

@@ -62,17 +62,21 @@ def with_overlaps(docs: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """``(doc_id, overlaps)``: for each dictionary, the number of the document's distinct words in it.
 
     Dictionaries are short, so each document is scored where it is read: they
-    come as one value from a scalar subquery, and no word is shuffled.
+    come as one value from a scalar subquery, and no word is shuffled.  A text is
+    looked through once, for the words of all dictionaries together; only the few
+    found are then counted by language.
     """
     known = dictionaries.agg(F.array_sort(F.collect_list(F.struct("lang", "words")))).scalar()
+    listed = dictionaries.agg(F.array_distinct(F.flatten(F.collect_list("words")))).scalar()
 
     def overlaps(said: Column) -> Column:
         return F.transform("known", lambda d: F.struct(
             d["lang"].alias("lang"), F.size(F.array_intersect(said, d["words"])).cast("bigint").alias("overlap")))
 
-    # As the element of an array, a text is split once and not again for every dictionary.
-    return docs.select("doc_id", "text", known.alias("known")).select(
-        "doc_id", F.transform(F.array(tokens(F.col("text"))), overlaps)[0].alias("overlaps"))
+    # As the element of an array, the words are found once and not again for every dictionary.
+    found = F.array_intersect(tokens(F.col("text")), "listed")
+    return docs.select("doc_id", "text", known.alias("known"), listed.alias("listed")).select(
+        "doc_id", F.transform(F.array(found), overlaps)[0].alias("overlaps"))
 
 
 def dictionary_overlap(docs: DataFrame, size: int = 200) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.session import new_run_dir
+from quarry.sources.catalog import point_to
 from quarry.sources.delimited import write_delimited
 from quarry.sources.tables import read_table, write_parquet
 
@@ -16,11 +17,15 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Occurrences of every word, also written as ``word<TAB>count`` lines."""
+    """Occurrences of every word, also written as ``word<TAB>count`` lines.
+
+    The table ``word_count_lines`` shows the lines of the newest run.
+    """
     counts = text.word_count(_docs(spark, data_dir).select("text"))
     run = new_run_dir(spark, "word_count", out_dir)
     stored = write_parquet(counts, f"{run}/table")
     write_delimited(stored, f"{run}/text", sep="\t")
+    point_to(spark, "word_count_lines", f"{run}/text", "text")
     return stored
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir
 from quarry.sources import generate
+from quarry.sources.catalog import point_to
 from quarry.sources.delimited import scan_delimited
 from quarry.sources.generate import ForeignKey, IntegerField, LabelField, MinuteField, TableSpec
 from quarry.sources.tables import read_table
@@ -49,7 +50,8 @@ def shop_tables(clients: int, categories: int, stores: int, products: int, sales
 def shop_sales(spark: SparkSession, data_dir: str, seed: int = 10, out_dir: str | None = None) -> DataFrame:
     """The sales of an invented shop database as large as the given one, each with its product's data.
 
-    All five tables are written to a new folder first.  The same seed and sizes always give the same rows.
+    All five tables are written to a new folder first, and ``invented_client``, ``invented_sale`` and so on
+    show those of the newest run.  The same seed and sizes always give the same rows.
     """
     clients, stores, sales = read_table(spark, data_dir, "receipts").agg(
         *[F.count_distinct(c) for c in ("client_id", "store", "receipt_id")]).first()
@@ -58,6 +60,8 @@ def shop_sales(spark: SparkSession, data_dir: str, seed: int = 10, out_dir: str
     specs = shop_tables(clients, categories, stores, products, sales)
     folder = new_run_dir(spark, "shop_sales", out_dir)
     generate.write_star_schema(generate.generate_star_schema(spark, specs, seed), folder)
+    for spec in specs:
+        point_to(spark, f"invented_{spec.name}", f"{folder}/{spec.name}.parquet")
     product = read_table(spark, folder, "product").select("product_id", "category_id",
                                                           F.col("price").cast("bigint"))
     return read_table(spark, folder, "sale").join(product, "product_id").select(

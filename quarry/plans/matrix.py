@@ -64,9 +64,8 @@ def matrix_scale(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def outer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the outer product of its first and last vector (by ``vec_id``)."""
-    emb = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull())
-    rows = matrix.from_vectors(emb.select("vec_id", "embedding", "label"), "vec_id", "embedding")
-    rows = rows.join(emb.select(F.col("vec_id").alias("i"), "label"), "i")
+    labelled = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull())
+    rows = matrix.from_vectors(labelled, "vec_id", "embedding", keep=["label"])
     return matrix.outer_products(rows, "label")
 
 
@@ -80,6 +79,19 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.gram(load(spark, data_dir))
 
 
+def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector scored against every label: ``A`` times the sums of the labels' vectors.
+
+    The second matrix has a row for each column of ``A`` and a column for each label.
+    """
+    rows = matrix.from_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", keep=["label"])
+    columns = rows.agg(F.max(F.size("row"))).first()[0] or 0
+    sums = (rows.where(F.col("label").isNotNull()).select(F.col("label").cast("bigint").alias("j"), F.posexplode("row"))
+            .groupBy(F.col("pos").cast("bigint").alias("i"), "j").agg(F.sum("col").alias("v")))
+    product = matrix.multiply(rows.select("i", "row"), sums, columns, columns)
+    return product.select("i", F.col("j").cast("int").alias("label"), "v")
+
+
 # -- Results stated in SQL (DuckDB dialect) over the raw tables. --------------
 
 _CELLS_SQL = """(SELECT vec_id AS i, CAST(g.j - 1 AS BIGINT) AS j,
@@ -110,6 +122,13 @@ WHERE a.v IS NOT NULL AND b.v IS NOT NULL
 GROUP BY a.j, b.j
 """
 
+MATRIX_PRODUCT_SQL = f"""
+WITH sums AS (SELECT c.j, e.label, sum(c.v) AS v FROM {_CELLS_SQL} c JOIN embeddings e ON e.vec_id = c.i
+              WHERE e.label IS NOT NULL AND c.v IS NOT NULL GROUP BY ALL)
+SELECT a.i, s.label, CAST(sum(a.v * s.v) AS BIGINT) AS v
+FROM {_CELLS_SQL} a JOIN sums s ON s.j = a.j WHERE a.v IS NOT NULL GROUP BY a.i, s.label
+"""
+
 MATRIX_EQUALS_SQL = f"""
 SELECT (SELECT count(*) FROM {_ROWS_SQL} WHERE len(row) = 0) = 0 AS same_as_double_transpose,
        coalesce((SELECT bool_and(list_bool_and(list_transform(row, lambda x: x IS NULL OR x = 0)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.rules import LISTEN_COUNTS, plays, session_seconds, valid_listen, valid_session
 from quarry.operators.ranking import global_position
 from quarry.session import new_run_dir
+from quarry.sources.catalog import point_to
 from quarry.sources.delimited import write_delimited
 from quarry.sources.tables import read_table, write_parquet
 
@@ -135,6 +136,7 @@ def track_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run = new_run_dir(spark, "track_report", out_dir)
     stored = write_parquet(report, f"{run}/table")
     write_delimited(stored, f"{run}/text", sep="\t")
+    point_to(spark, "track_report_lines", f"{run}/text", "text")
     return stored
 
 

@@ -9,6 +9,7 @@ from quarry.functions.text import keywords
 from quarry.functions.time import half_hour, parse_minute_stamp
 from quarry.operators.ranking import best_per_group
 from quarry.session import new_run_dir
+from quarry.sources.catalog import point_to
 from quarry.sources.delimited import write_delimited
 from quarry.sources.tables import read_table, write_parquet
 
@@ -53,7 +54,8 @@ def top_keyword_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None
     """The most searched keyword of each slot (ties to the first keyword by code point).
 
     Written as one text line per slot (``month hour half keyword searches``,
-    tab-separated) next to the table; returns the table.
+    tab-separated) next to the table; ``top_keyword_by_slot_lines`` shows those of the
+    newest run.  Returns the table.
     """
     counts = keyword_slot_counts(read_table(spark, data_dir, "searches"))
     best = best_per_group(counts, SLOT, [-F.col("searches"), F.col("keyword")], ["keyword", "searches"])
@@ -62,6 +64,7 @@ def top_keyword_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None
     run = new_run_dir(spark, "top_keyword_by_slot", out_dir)
     stored = write_parquet(result, f"{run}/table")
     write_delimited(stored, f"{run}/text", sep="\t")
+    point_to(spark, "top_keyword_by_slot_lines", f"{run}/text", "text")
     return stored
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.time import MINUTE_STAMP_SHAPE, parse_minute_stamp
 from quarry.operators import retail
 from quarry.session import new_run_dir
+from quarry.sources.catalog import point_to
 from quarry.sources.delimited import write_lines
 from quarry.sources.tables import read_or_empty, read_table, write_parquet
 
@@ -43,8 +44,9 @@ def receipts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``sales`` (one row per valid receipt id, re-sent copies collapsed)
     and ``quarantine`` (every bad line with its raw values and reason) into a
-    fresh run folder, and returns the sales table read back.  Good lines,
-    copies included, plus quarantined lines account for every input line.
+    fresh run folder, points the tables ``till_sales`` and ``till_quarantine`` to them,
+    and returns the sales read back.  Good lines, copies included, plus quarantined lines
+    account for every input line.
     """
     run = new_run_dir(spark, "receipts_ingest", out_dir)
     checked = read_table(spark, data_dir, "receipts").withColumn("reason", receipt_problem())
@@ -53,7 +55,10 @@ def receipts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     "store", "client_id", "product_id", "price")
             .dropDuplicates(["receipt_id"]))
     write_parquet(checked.where(F.col("reason").isNotNull()), f"{run}/quarantine")
-    return write_parquet(good, f"{run}/sales")
+    sales = write_parquet(good, f"{run}/sales")
+    point_to(spark, "till_sales", f"{run}/sales")
+    point_to(spark, "till_quarantine", f"{run}/quarantine")
+    return sales
 
 
 def revenue_for_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -63,13 +68,17 @@ def revenue_for_year(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Revenue per category; also exported as ``category_name:revenue`` text lines."""
+    """Revenue per category; also exported as ``category_name:revenue`` text lines.
+
+    The table ``revenue_by_category_lines`` shows the lines of the newest run.
+    """
     receipts, products = _tables(spark, data_dir)
     result = retail.revenue_by_category(receipts, products)
     run = new_run_dir(spark, "revenue_by_category", out_dir)
     stored = write_parquet(result, f"{run}/table")
     write_lines(stored, [F.concat_ws(":", "category_name", F.col("revenue").cast("string"))],
                 f"{run}/text")
+    point_to(spark, "revenue_by_category_lines", f"{run}/text", "text")
     return stored
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from quarry.operators import matrix
@@ -19,6 +20,7 @@ CASES = [
     (jobs.outer_product, jobs.OUTER_PRODUCT_SQL),
     (jobs.matrix_transpose, jobs.MATRIX_TRANSPOSE_SQL),
     (jobs.matrix_multiply, jobs.MATRIX_MULTIPLY_SQL),
+    (jobs.matrix_product, jobs.MATRIX_PRODUCT_SQL),
 ]
 
 
@@ -45,24 +47,36 @@ def _dense(coords, n_rows, n_cols):
     return out
 
 
+def _product(a, b, **options):
+    """The product of two matrices in row form, the first ``len(row)`` wide and the second as high as it has rows."""
+    return matrix.multiply(a, matrix.to_coordinates(b), len(a.first().row), b.count(), **options)
+
+
 def test_product_of_known_matrices(spark):
-    a, b = matrix.to_coordinates(_rows(spark, A)), matrix.to_coordinates(_rows(spark, B))
-    assert _dense(matrix.multiply(a, b), 4, 4) == A_TIMES_B
+    assert _dense(_product(_rows(spark, A), _rows(spark, B)), 4, 4) == A_TIMES_B
 
 
-def test_gram_equals_transpose_times_matrix(spark):
-    a = _rows(spark, A)
-    coords = matrix.to_coordinates(a)
-    via_join = {(r.i, r.j): r.v for r in matrix.multiply(matrix.transpose(coords), coords).collect()}
-    via_blocks = {(r.p, r.q): r.v for r in matrix.gram(a).collect()}
-    assert via_blocks == via_join
+@pytest.mark.parametrize("m,k,n", [(1, 1, 1), (7, 3, 12), (30, 25, 9), (5, 40, 1)])
+def test_product_of_any_sizes_in_tiles(spark, m, k, n):
+    draw = np.random.default_rng(m)
+    a, b = draw.integers(-2**20, 2**20, (m, k)), draw.integers(-2**20, 2**20, (k, n))
+    for tile in (4, 256):
+        product = _product(_rows(spark, a.tolist()), _rows(spark, b.tolist()), tile=tile)
+        assert _dense(product, m, n) == (a @ b).tolist()
 
 
-def test_transpose_of_product_law(spark):
-    a, b = matrix.to_coordinates(_rows(spark, A)), matrix.to_coordinates(_rows(spark, B))
-    left = matrix.transpose(matrix.multiply(a, b))
-    right = matrix.multiply(matrix.transpose(b), matrix.transpose(a))
-    assert sorted(left.collect()) == sorted(right.collect())
+def test_product_refuses_other_inner_sizes_and_skips_nulls(spark):
+    with pytest.raises(ValueError, match="3 columns"):
+        _product(_rows(spark, A), _rows(spark, B[:2]))
+    product = _product(_rows(spark, [[None, 2], [3, None]]), _rows(spark, [[None, 5], [None, None]]))
+    assert [tuple(r) for r in product.collect()] == [(1, 1, 15)]
+
+
+def test_gram_equals_transpose_times_matrix(spark):
+    a = _rows(spark, A)
+    transposed = _rows(spark, [list(c) for c in zip(*A)])
+    via_tiles = {(r.i, r.j): r.v for r in _product(transposed, a).collect()}
+    assert {(r.p, r.q): r.v for r in matrix.gram(a).collect()} == via_tiles
 
 
 def test_add_and_equality(spark):

@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.plans import storage
+from quarry.plans import documents, storage
 from quarry.sources import cells
-from quarry.sources.catalog import copy_table
+from quarry.sources.catalog import copy_table, point_to
 from quarry.sources.delimited import (parse_delimited, read_delimited_lines, scan_delimited,
                                      write_delimited)
 from tests.conftest import assert_same_rows, data_dir
@@ -50,6 +50,19 @@ def test_cells_pick_by_name_not_position(spark):
     assert [tuple(r) for r in got.collect()] == [(7, 5, "Gal")]
 
 
+def test_a_name_shows_the_newest_output_and_earlier_ones_stay(spark, tmp_path):
+    for run in ("first run", "it's the second"):
+        write_delimited(spark.createDataFrame([(run, 1)], "k string, n int"), str(tmp_path / run))
+        point_to(spark, "newest_probe", str(tmp_path / run), "text")
+        assert [r.value for r in spark.table("newest_probe").collect()] == [f"{run}\t1"]
+    assert spark.read.text(str(tmp_path / "first run")).count() == 1
+
+
+def test_two_runs_leave_one_set_of_lines(spark):
+    runs = [documents.word_count(spark, data_dir(scale)).count() for scale in ("sf0.001", "odd")]
+    assert runs[0] != runs[1] == spark.table("word_count_lines").count()
+
+
 def test_copy_is_create_if_absent_unless_replaced(spark, tmp_path):
     first = spark.createDataFrame([(1, "a")], "k long, v string")
     second = spark.createDataFrame([(2, "b")], "k long, v string")
