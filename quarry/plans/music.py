@@ -149,8 +149,7 @@ def avg_fan_age_by_artist(spark: SparkSession, data_dir: str, as_of_year: int =
     listeners = read_table(spark, data_dir, "listeners")
     tracks = read_table(spark, data_dir, "tracks")
     fans = (listeners.where(F.col("birth_year").between(1900, as_of_year))
-            .select("user_id", "birth_year", F.explode("favorites").alias("track_id"))
-            .dropDuplicates(["user_id", "track_id"]))
+            .select("user_id", "birth_year", F.explode(F.array_distinct("favorites")).alias("track_id")))
     named = tracks.where(F.col("artist_name").isNotNull()).select("track_id", "artist_name")
     return (fans.join(named, "track_id")
             .groupBy("artist_name")

@@ -1,4 +1,4 @@
-"""Search-log jobs: the most searched keyword per month and half-hour slot."""
+"""Search-log jobs: the most searched keyword per month and half-hour slot, and search sessions."""
 
 from __future__ import annotations
 
@@ -68,6 +68,39 @@ def top_keyword_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
+def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each address's searches grouped into sessions, with the distinct keywords searched for.
+
+    A session goes on while the next search comes at most ``gap_minutes`` later.  Searches without a real
+    minute stamp are left out.  The searches of one address and minute are merged first, so even an address
+    that sends most searches brings no more rows to its sessions than there are minutes.
+    """
+    stamped = (read_table(spark, data_dir, "searches")
+               .select("ip", parse_minute_stamp(F.col("searched_at")).alias("minute"), keywords(F.col("keywords")).alias("words"))
+               .where(F.col("minute").isNotNull()))
+    distinct_words = F.array_sort(F.array_distinct(F.flatten(F.collect_set("words"))))
+    minutes = stamped.groupBy("ip", "minute").agg(F.count(F.lit(1)).alias("n"), distinct_words.alias("words"))
+    # Stamps are whole minutes; the extra second lets a search join that comes exactly at the gap's end.
+    session = F.session_window("minute", f"{gap_minutes * 60 + 1} seconds")
+    return (minutes.groupBy("ip", session.alias("session"))
+            .agg(F.min("minute").alias("started_at"), F.max("minute").alias("ended_at"),
+                 F.sum("n").cast("bigint").alias("searches"), distinct_words.alias("keywords")).drop("session"))
+
+
+SEARCH_SESSIONS_SQL = r"""
+WITH s AS (SELECT ip, try_strptime(searched_at, '%d_%m_%Y_%H_%M') AS minute, keywords FROM searches
+           WHERE regexp_full_match(searched_at, '[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}')
+             AND try_strptime(searched_at, '%d_%m_%Y_%H_%M') IS NOT NULL),
+opened AS (SELECT *, coalesce(minute - lag(minute) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM s
+           WINDOW w AS (PARTITION BY ip ORDER BY minute)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY ip ORDER BY minute) AS session FROM opened)
+SELECT ip, min(minute) AS started_at, max(minute) AS ended_at, count(*) AS searches,
+       list_sort(list_distinct(list_filter(flatten(list(string_split(coalesce(keywords, ''), '+'))), lambda w: w <> '')))
+         AS keywords
+FROM numbered GROUP BY ip, session
+"""
+
+
 TOP_KEYWORD_BY_SLOT_SQL = """
 WITH s AS (SELECT strptime(searched_at, '%d_%m_%Y_%H_%M') AS ts, keywords FROM searches
            WHERE keywords IS NOT NULL

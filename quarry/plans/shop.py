@@ -9,7 +9,7 @@ tables; the tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import MINUTE_STAMP_SHAPE, parse_minute_stamp
@@ -61,6 +61,24 @@ def receipts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return sales
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients who first bought in one month buy again in each later month.
+
+    Sales are the valid lines of the till log; those without a client do not count.  A client is reduced to
+    the months in which they bought, so only these are shuffled.
+    """
+    sales = (read_table(spark, data_dir, "receipts").where(receipt_problem().isNull() & F.col("client_id").isNotNull())
+             .select("client_id", F.trunc(parse_minute_stamp(F.col("sold_at")), "month").alias("month")))
+    months = sales.groupBy("client_id").agg(F.collect_set("month").alias("months"))
+    after = F.months_between("month", "cohort").cast("int")
+    active = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", after.alias("months_after")).agg(F.count(F.lit(1)).alias("active")))
+    # All clients of a cohort are active in its first month.
+    clients = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_after", clients.alias("clients"), "active",
+                         (F.lit(100.0) * F.col("active") / clients).alias("active_pct"))
+
+
 def revenue_for_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Total revenue and number of sales of one calendar year."""
     receipts, _ = _tables(spark, data_dir)
@@ -169,6 +187,16 @@ WHERE sold_at IS NOT NULL AND {_STAMP_OK_SQL}
   AND price BETWEEN 1 AND 499 AND store IS NOT NULL AND product_id IS NOT NULL
 """
 
+CLIENT_RETENTION_SQL = f"""
+WITH sales AS (SELECT DISTINCT client_id, CAST(date_trunc('month', sold_at) AS DATE) AS month
+               FROM ({RECEIPTS_INGEST_SQL}) WHERE client_id IS NOT NULL),
+cohorts AS (SELECT client_id, min(month) AS cohort FROM sales GROUP BY client_id),
+sizes AS (SELECT cohort, count(*) AS clients FROM cohorts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after, any_value(clients) AS clients,
+       count(*) AS active, 100.0 * count(*) / any_value(clients) AS active_pct
+FROM sales JOIN cohorts USING (client_id) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
+
 REVENUE_FOR_YEAR_SQL = f"""
 SELECT 2024 AS year, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue, count(*) AS sales
 FROM (SELECT DISTINCT receipt_id, sold_at, price FROM receipts)

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 SCALES = ["sf0.001", "odd"]
 
 CASES = [
+    (search.search_sessions, search.SEARCH_SESSIONS_SQL),
     (bank.balance_by_client, bank.BALANCE_BY_CLIENT_SQL),
     (bank.balance_by_client_denormalized, bank.BALANCE_BY_CLIENT_DENORMALIZED_SQL),
     (bank.rank_clients_by_balance, bank.RANK_CLIENTS_BY_BALANCE_SQL),

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 SCALES = ["sf0.001", "odd"]
 
 CASES = [
+    (shop.client_retention, shop.CLIENT_RETENTION_SQL),
     (shop.revenue_for_year, shop.REVENUE_FOR_YEAR_SQL),
     (shop.revenue_by_category, shop.REVENUE_BY_CATEGORY_SQL),
     (shop.top_product_by_category, shop.TOP_PRODUCT_BY_CATEGORY_SQL),
