@@ -106,17 +106,23 @@ def listener_top_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return top.join(titles, "track_id", "left").select("user_id", "rank", "track_id", "title", "plays", "score")
 
 
-def tracks_liked_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def tracks_liked_together(spark: SparkSession, data_dir: str, k: int = 10, stretch: int = 200) -> DataFrame:
     """For each track, the ``k`` other tracks that most of its fans also favour.
 
     Each pair of tracks in a listener's favourites is counted once and summed before the shuffle; only
-    the counts are then turned both ways and ranked.
+    the counts are then turned both ways and ranked.  Favourites are cut into stretches of ``stretch``
+    tracks, which pair with all that follow them and are spread over the tasks, so that a listener with
+    very many favourites keeps no single task busy.
     """
     tracks = read_table(spark, data_dir, "tracks").select("track_id", "title")
-    liked = F.array_distinct(F.filter("favorites", lambda t: t.isNotNull()))
-    one = read_table(spark, data_dir, "listeners").select(liked.alias("liked")).select(
-        F.explode("liked").alias("one"), "liked")
-    pairs = (one.select("one", F.explode(F.filter("liked", lambda t: t > F.col("one"))).alias("other"))
+    liked = F.array_sort(F.array_distinct(F.filter("favorites", lambda t: t.isNotNull())))
+    lists = read_table(spark, data_dir, "listeners").select("user_id", liked.alias("liked")).where(F.size("liked") > 1)
+    starts = F.sequence(F.lit(1), F.size("liked"), F.lit(stretch))
+    spread = lists.select("user_id", F.explode(starts).alias("start"), "liked").repartition("user_id", "start")
+    one = spread.select(F.posexplode(F.slice("liked", F.col("start"), F.lit(stretch))).alias("place", "one"),
+                        "start", "liked")
+    later = F.slice("liked", F.col("start") + F.col("place") + 1, F.size("liked"))
+    pairs = (one.select("one", F.explode(later).alias("other"))
              .groupBy("one", "other").agg(F.count(F.lit(1)).alias("shared_fans")))
     for side in ("one", "other"):
         pairs = pairs.join(tracks.select(F.col("track_id").alias(side)), side, "left_semi")

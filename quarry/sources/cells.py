@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 # Byte encodings of a value, by name.
 TEXT = "text"          # UTF-8 bytes of the value's text form (dates as yyyy-MM-dd)
@@ -19,14 +23,21 @@ LONG_BE = "long_be"    # 8-byte big-endian two's-complement integer
 DOUBLE_BE = "double_be"  # 8-byte big-endian IEEE 754 double
 
 
-def _double_bits(c: Column) -> Column:
-    return F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"),
-                           c.cast("double")).cast("bigint")
+@F.arrow_udf(BinaryType())
+def _double_bytes(values: pa.Array) -> pa.Array:
+    """Eight bytes for each double of a column, turned in one step; null stays null."""
+    big_endian = np.asarray(values.fill_null(0.0)).astype(">f8")
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(values), [None, pa.py_buffer(big_endian)])
+    return pc.if_else(values.is_valid(), fixed.cast(pa.binary()), None)
 
 
-def _bits_double(bits: Column) -> Column:
-    return F.call_function("java_method", F.lit("java.lang.Double"), F.lit("longBitsToDouble"),
-                           bits).cast("double")
+@F.arrow_udf(DoubleType())
+def _bytes_double(values: pa.Array) -> pa.Array:
+    """The double in each value of eight bytes, turned in one step; any other value gives null."""
+    whole = pc.fill_null(pc.equal(pc.binary_length(values), 8), False)
+    fixed = pc.if_else(whole, values, pa.scalar(bytes(8), values.type)).cast(pa.binary(8))
+    numbers = np.frombuffer(fixed.buffers()[1], ">f8", len(fixed), 8 * fixed.offset).astype(float)
+    return pc.if_else(whole, pa.array(numbers), None)
 
 
 def _long_bytes(c: Column) -> Column:
@@ -44,7 +55,7 @@ def encode(c: Column, encoding: str) -> Column:
     if encoding == LONG_BE:
         return _long_bytes(c)
     if encoding == DOUBLE_BE:
-        return F.when(c.isNotNull(), _long_bytes(_double_bits(c)))
+        return _double_bytes(c.cast("double"))
     raise ValueError(f"unknown encoding {encoding}")
 
 
@@ -55,7 +66,7 @@ def decode(b: Column, encoding: str, type_name: str) -> Column:
     if encoding == LONG_BE:
         return _bytes_long(b).cast(type_name)
     if encoding == DOUBLE_BE:
-        return F.when(b.isNotNull(), _bits_double(_bytes_long(b))).cast(type_name)
+        return _bytes_double(b).cast(type_name)
     raise ValueError(f"unknown encoding {encoding}")
 
 

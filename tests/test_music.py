@@ -31,6 +31,12 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_long_favourites_pair_across_stretches(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(music.tracks_liked_together(spark, folder, stretch=3), music.TRACKS_LIKED_TOGETHER_SQL, folder)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_listeners_within_five_percent(spark, scale):
     folder = data_dir(scale)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +41,15 @@ def test_binary_encodings_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     big_endian = df.where("k = 1").select(cells.encode(df.l, cells.LONG_BE).alias("b")).first().b
     assert bytes(big_endian) == b"\xff" * 8
+    bits = {bytes(r.b) for r in df.where("d is not null").select(cells.encode(df.d, cells.DOUBLE_BE).alias("b")).collect()}
+    assert bits == {struct.pack(">d", d) for _, _, d in rows if d is not None}
+
+
+def test_values_of_another_size_are_no_doubles(spark):
+    values = [b"", b"\x40", bytes(9), None, struct.pack(">d", 5e-324), struct.pack(">d", 1 / 3)]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, b binary").coalesce(1)
+    got = df.select("k", cells.decode(df.b, cells.DOUBLE_BE, "double").alias("d")).where("k > 0").collect()
+    assert [r.d for r in got] == [None, None, None, 5e-324, 1 / 3]
 
 
 def test_cells_pick_by_name_not_position(spark):
