@@ -67,18 +67,29 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> bytes:
 
 
 def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
-    """Four hexadecimal digits for each random subset of the lexicon; 0000 where the text has no term."""
-    terms = term_hashes(text)
-    terms = terms[lexicon[terms % SLOTS]].astype(np.uint64)[:, None]
-    mixed = (terms + _SEEDS[0]) * _SEEDS[1]
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    """Four hexadecimal digits for each random subset of the lexicon; 0000 where the text has no term.
+
+    A text without a term in any subset is marked by all its terms instead, so that only texts with the
+    same terms agree with it.
+    """
+    found = term_hashes(text)
+    mixed = _mixed(found[lexicon[found % SLOTS]])
     chosen = mixed >> np.uint64(32) < _LIMITS
+    if not chosen.any():
+        mixed = _mixed(found)
+        chosen = np.ones(mixed.shape, bool)
     sums = np.where(chosen, mixed * mixed | np.uint64(1), np.uint64(0)).sum(axis=0, dtype=np.uint64)
     marks = np.where(chosen.any(axis=0), (sums >> np.uint64(24)) % np.uint64(65535) + np.uint64(1), 0)
     return marks.astype(">u2").tobytes().hex()
 
 
+def _mixed(terms: np.ndarray) -> np.ndarray:
+    """One random number for each term (row) and subset (column)."""
+    mixed = (terms.astype(np.uint64)[:, None] + _SEEDS[0]) * _SEEDS[1]
+    mixed ^= mixed >> np.uint64(31)
+    return mixed * np.uint64(0x9E3779B97F4A7C15)
+
+
 def likeness(one: str, other: str) -> float:
     """Likeness of two fingerprints, 0 to 1: their share of equal hashes, at the best subset size.
 

@@ -12,7 +12,7 @@ from quarry.llm import (decontaminate, exact_duplicates, html_text, mixing, pers
                         token_alignment, toxicity, web_archive)
 from quarry.llm.labels import held_out
 from quarry.session import new_run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_parquet
 
 # The pages table does not say when a page was fetched.
 CAPTURED_AT = "2024-01-01T00:00:00Z"
@@ -43,9 +43,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and return the merged index of what was read back."""
-    path = new_run_dir(spark, "page_archives")
-    web_archive.write_archives(read_table(spark, data_dir, "pages"), path, CAPTURED_AT)
-    index = web_archive.merge_captures(web_archive.read_archives(spark, path))
+    run = new_run_dir(spark, "page_archives")
+    web_archive.write_archives(read_table(spark, data_dir, "pages"), f"{run}/archives", CAPTURED_AT)
+    entries = write_parquet(web_archive.read_archives(spark, f"{run}/archives"), f"{run}/entries")
+    index = web_archive.merge_captures(entries)
     return _first(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -4,6 +4,9 @@ Pages are written as response records; a page whose payload equals that of anoth
 record that refers to it and has no payload of its own.  Each archive file gives a run of index entries
 sorted by URL key and time.  Runs are cut at common key bounds, and every range merges its pieces of all
 runs with a loser tree, which gives one global order of captures.
+
+An archive has at most ``ARCHIVE_RECORDS`` records and a range about ``RANGE_ENTRIES`` entries, so what a
+task holds does not grow with the number of pages.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ import io
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import batched
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ARCHIVE_RECORDS = 20_000
+RANGE_ENTRIES = 200_000
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = ("url_key string, captured_at string, page_id bigint, record_type string, refers_to bigint,"
@@ -65,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, least_bytes: i
         F.concat(F.lit("Content-Length: "), length.cast("string")))
     record = F.concat(head, F.lit(_END), http, F.when(revisit, "").otherwise(F.col("html")))
     # Records end with two line breaks, which the text writer puts after each row.
-    rows.select(record.alias("value")).write.option("lineSep", _END).text(path, compression="gzip")
+    (rows.select(record.alias("value")).write.option("lineSep", _END)
+     .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path, compression="gzip"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -136,18 +143,22 @@ def _order(entry: tuple) -> tuple:
 def merge_captures(entries: DataFrame) -> DataFrame:
     """All index entries in one order of URL key, time and page: partition after partition.
 
-    Ranges are cut by the whole order, so captures of one busy URL spread over several.
+    Ranges are cut by the whole order, so captures of one busy URL spread over several.  The shuffle may
+    deliver the pieces of a run in any order; sorting puts them back together before the merge.  The
+    entries are read several times, so store them first.
     """
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: dict[str, list] = {}
         for batch in batches:
             for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None):
                 runs.setdefault(row[8], []).append(row)
-        rows = list(merge_runs([sorted(run, key=_order) for run in runs.values()]))
-        if rows:
+        for run in runs.values():
+            run.sort(key=_order)
+        for rows in batched(merge_runs(list(runs.values())), 10_000):
             yield pd.DataFrame(rows, columns=_COLUMNS).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return entries.repartitionByRange("url_key", "captured_at", "page_id").mapInPandas(merged, _ENTRY)
+    ranges = max(entries.sparkSession.sparkContext.defaultParallelism, -(-entries.count() // RANGE_ENTRIES))
+    return entries.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInPandas(merged, _ENTRY)
 
 
 def merge_runs(runs: list[list]) -> Iterator[tuple]:

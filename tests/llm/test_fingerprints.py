@@ -29,6 +29,13 @@ def test_edited_texts_stay_closer_than_others():
         assert np.mean(close) > np.mean(far)
 
 
+def test_texts_without_a_listed_term_are_told_apart():
+    none = np.zeros(imatch.SLOTS, bool)
+    short, other = (imatch.fingerprint(text, none) for text in ("This.", "Re."))
+    assert imatch.likeness(short, other) == 0 and short == imatch.fingerprint("this", none)
+    assert imatch.fingerprint("", none) == imatch.fingerprint(None, none) == imatch.fingerprint(" .", none)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = imatch.fingerprint_documents(docs, imatch.fit_lexicon(docs)).collect()
