@@ -83,3 +83,15 @@ def test_pagerank_small_graph(spark):
     two = {r.node: r.rank for r in pagerank(edges, 2).collect()}
     # d received rank but has no out-edge, so its rank is lost in round 2.
     assert two == pytest.approx({"a": 0.75, "b": 0.25, "c": 0.75, "d": 0.75})
+
+
+def test_ranks_are_written_onto_the_client_table(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    known = spark.read.parquet(f"{folder}/bank_accounts.parquet").where("client_id is not null").select("client_id").distinct()
+    clients = known.selectExpr("client_id", "concat('c', client_id) AS name").union(
+        spark.createDataFrame([(-5, "no operations")], "client_id bigint, name string"))
+    ranks = {r.client_id: r["rank"] for r in bank.rank_clients_by_balance(spark, folder, clients, str(tmp_path)).collect()}
+    written = spark.read.parquet(str(next(tmp_path.iterdir()) / "clients")).collect()
+    assert {r.client_id: (r.name, r["rank"]) for r in written} == {
+        r.client_id: (r.name, ranks.get(r.client_id)) for r in clients.collect()}
+    assert len(written) == clients.count() and ranks and -5 not in ranks
