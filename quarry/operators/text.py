@@ -124,3 +124,20 @@ def replicate_to_size(docs: DataFrame, factor: float = 5.0, target_bytes: int |
     copies = docs.agg(F.when(size == 0, F.lit(1))
                       .otherwise(F.ceil(target / size)).cast("bigint")).scalar()
     return docs.select(F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("copy"), "*")
+
+
+def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each document from the others, best first.
+
+    A word scores its occurrences in the document times the logarithm of how rare documents with it are;
+    equal scores go by code point.  Texts are split once: the documents of a word are counted from the words
+    of each document.
+    """
+    used = words(docs, "doc_id").groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = used.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    total = docs.where(F.col("text").rlike("[^ \\t\\r\\n\\f]")).agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("occurrences") * F.log(total / F.col("documents")), 6)
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (used.join(spread, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("doc_id", "rank", "word", "occurrences", "documents", "score"))

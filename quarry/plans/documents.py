@@ -60,6 +60,11 @@ def multiset_intersection(spark: SparkSession, data_dir: str, left_lang: str = "
                                       docs.where(F.col("lang") == right_lang).select("text"))
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterise each document: frequent in it, rare in the others."""
+    return text.document_keywords(_docs(spark, data_dir).select("doc_id", "text"), k)
+
+
 def letter_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters other than the space in each document."""
     return text.letter_count(_docs(spark, data_dir).select("doc_id", "text"))
@@ -109,6 +114,17 @@ FROM (SELECT word, count(*) AS n FROM {_WORDS_SQL} WHERE lang = 'en' GROUP BY wo
 JOIN (SELECT word, count(*) AS n FROM {_WORDS_SQL} WHERE lang = 'fr' GROUP BY word) r ON l.word = r.word
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH used AS (SELECT doc_id, word, count(*) AS occurrences FROM {_WORDS_SQL} GROUP BY ALL),
+scored AS (
+  SELECT doc_id, word, occurrences, documents,
+         round(occurrences * ln((SELECT count(DISTINCT doc_id) FROM used) / documents), 6) AS score
+  FROM used JOIN (SELECT word, count(*) AS documents FROM used GROUP BY word) USING (word))
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank, word, occurrences,
+       documents, score
+FROM scored QUALIFY rank <= 10
+"""
+
 LETTER_COUNT_SQL = """
 SELECT doc_id, coalesce(length(replace(text, ' ', '')), 0) AS letters FROM documents
 """
