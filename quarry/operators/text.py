@@ -134,7 +134,8 @@ def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     of each document.
     """
     used = words(docs, "doc_id").groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    spread = used.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    # Reading the column keeps both uses of ``used`` alike, so that Spark works it out once.
+    spread = used.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("documents"))
     total = docs.where(F.col("text").rlike("[^ \\t\\r\\n\\f]")).agg(F.count(F.lit(1))).scalar()
     score = F.round(F.col("occurrences") * F.log(total / F.col("documents")), 6)
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")

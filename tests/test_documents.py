@@ -16,6 +16,7 @@ CASES = [
     (documents.dictionary_overlap, documents.DICTIONARY_OVERLAP_SQL),
     (documents.guess_language, documents.GUESS_LANGUAGE_SQL),
     (documents.multiset_intersection, documents.MULTISET_INTERSECTION_SQL),
+    (documents.document_keywords, documents.DOCUMENT_KEYWORDS_SQL),
     (documents.letter_count, documents.LETTER_COUNT_SQL),
     (documents.replicate_to_size, documents.REPLICATE_TO_SIZE_SQL),
 ]
@@ -60,3 +61,12 @@ def test_replicate_counts_copies(spark):
     assert text.replicate_to_size(docs, target_bytes=13).count() == 3 * 3
     empty = _docs(spark, None, "")
     assert text.replicate_to_size(empty).count() == 2
+
+
+def test_words_of_all_documents_are_no_keywords(spark):
+    docs = _docs(spark, "the cat the cat", "the dog", "the dog ran", " ", None)
+    got = [tuple(r)[:5] for r in text.document_keywords(docs, 2).orderBy("doc_id", "rank").collect()]
+    assert got == [(0, 1, "cat", 2, 1), (0, 2, "the", 2, 3), (1, 1, "dog", 1, 2), (1, 2, "the", 1, 3),
+                   (2, 1, "ran", 1, 1), (2, 2, "dog", 1, 2)]
+    scores = {r.score for r in text.document_keywords(docs).where("word = 'the'").collect()}
+    assert scores == {0.0}
