@@ -27,7 +27,7 @@ def track_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return recommend(read_table(spark, data_dir, "listens"), read_table(spark, data_dir, "tracks"), k)
 
 
-def recommend(listens: DataFrame, tracks: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+def recommend(listens: DataFrame, tracks: DataFrame, k: int = 10, rank: int = 8, seed: int = 7) -> DataFrame:
     """The ``k`` tracks with the highest predicted preference among those that a listener has not played.
 
     Only tracks that somebody has played and that ``tracks`` names are recommended.  A listener who has
@@ -44,7 +44,7 @@ def recommend(listens: DataFrame, tracks: DataFrame, k: int = 10, rank: int = 16
     pairs = write_parquet(played.join(users, "user_id").join(known, "track_id").select("user", "track"), f"{run}/plays")
     if pairs.isEmpty():
         return spark.createDataFrame([], "user_id string, rank int, track_id string, title string, score double")
-    als = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="track",
+    als = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=40.0, implicitPrefs=True, userCol="user", itemCol="track",
               ratingCol="played", seed=seed)
     model = als.fit(pairs.withColumn("played", F.lit(1.0)))
 
