@@ -73,10 +73,13 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_or_empty(spark, path, f"{schema}, batch_id bigint, week date")
 
 
-def sum_batches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add up what the batches hold for each key; a batch stored twice counts once."""
-    values = [c for c in rows.columns if c not in (*key, "batch_id", "week")]
-    once = rows.groupBy(*key, "batch_id").agg(*[F.any_value(c).alias(c) for c in values])
+def sum_batches(rows: DataFrame, key: Sequence[str], part: Sequence[str] = ()) -> DataFrame:
+    """Add up what the batches hold for each key; a batch stored twice counts once.
+
+    ``part`` names the columns that tell apart several rows of one key in one batch.
+    """
+    values = [c for c in rows.columns if c not in (*key, *part, "batch_id", "week")]
+    once = rows.groupBy(*key, *part, "batch_id").agg(*[F.any_value(c).alias(c) for c in values])
     return once.groupBy(*key).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])
 
 

@@ -134,24 +134,26 @@ def start_counters(spark: SparkSession, log_dir: str, state_dir: str, trigger: s
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Follow a folder of listening logs and add each new file's valid lines to the counters.
 
-    The stream's checkpoint records which files are loaded.
+    The stream's checkpoint records which files are loaded.  A trigger may take many files; what each of
+    them adds is stored apart.
     """
     lines = file_stream(spark, log_dir, LISTEN_SCHEMA, max_files_per_trigger)
     return _collect(lines, state_dir, "pairs", trigger, lambda batch: (
-        batch.where(valid_listen()).groupBy(*PAIR)
+        batch.where(valid_listen()).groupBy(*PAIR, "source_file")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in LISTEN_COUNTS])))
 
 
 def counters(spark: SparkSession, state_dir: str) -> DataFrame:
     """The counter table so far, one row per user and track."""
-    return sum_batches(_collected(spark, state_dir, "pairs", COUNTERS), PAIR)
+    return sum_batches(_collected(spark, state_dir, "pairs", f"{COUNTERS}, source_file string"), PAIR, ["source_file"])
 
 
 def increment_counters(spark: SparkSession, log_dir: str, state_dir: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = 1000) -> DataFrame:
     """Load the log files that the counter table lacks, oldest first, and return the table.
 
-    A job that stops resumes with the next file, and no file is ever added twice.
+    A job that stops resumes with the next files, and no file is ever added twice.  Every trigger has a fixed
+    cost, so waiting files are taken many at a time.
     """
     state = _state(spark, "increment_counters", state_dir)
     start_counters(spark, log_dir, state, None, files_per_batch)

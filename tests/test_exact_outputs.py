@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import parse_minute_stamp
 from quarry.operators.keyed import read_value
-from quarry.plans import documents, matrix, music, search, transit
+from quarry.plans import documents, matrix, search, transit
 from quarry.sources.sequence import read_sequence_file, write_sequence_file
 from quarry.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -64,8 +64,9 @@ def test_occupancy_has_no_time_zone(spark, tmp_path):
 
 def test_counters_resume_in_a_folder_with_a_space(spark, tmp_path):
     state = f"{tmp_path}/my state"
-    first = music.increment_counters(spark, data_dir("sf0.001"), state_dir=state)
-    again = music.increment_counters(spark, data_dir("sf0.001"), state_dir=state)
+    logs = f"{data_dir('sf0.001')}/listens.[p]arquet"
+    first = streams.increment_counters(spark, logs, state_dir=state)
+    again = streams.increment_counters(spark, logs, state_dir=state)
     assert sorted(first.collect()) == sorted(again.collect()) and first.count() > 0
 
 

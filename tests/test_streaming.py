@@ -126,6 +126,18 @@ def test_log_files_are_added_once_however_often_the_job_runs(spark, tmp_path, fi
     assert_same_rows(counted, music.MERGE_LISTENS_SQL, folder)
 
 
+def test_waiting_log_files_are_taken_together_and_counted_apart(spark, tmp_path):
+    # Made-up listening log: one line in each of twelve files.
+    lines = [("user", "track", 1, 2, n, f"{n:02d}.log") for n in range(12)]
+    logs = spark.createDataFrame(lines, jobs.LISTEN_SCHEMA)
+    logs.repartition("source_file").write.partitionBy("source_file").parquet(str(tmp_path / "logs"))
+    counted = jobs.increment_counters(spark, str(tmp_path / "logs"), str(tmp_path / "state"))
+    assert [tuple(r) for r in counted.collect()] == [("user", "track", 12, 24, 66)]
+    stored = spark.read.parquet(str(tmp_path / "state" / "pairs"))
+    assert {r.batch_id for r in stored.collect()} == {0}
+    assert sorted((r.source_file, r.skips) for r in stored.collect()) == [(f"{n:02d}.log", n) for n in range(12)]
+
+
 def test_open_windows_are_not_in_the_running_chart(spark, tmp_path):
     # Made-up posts.
     posts = [("2024-01-01 00:00:01", "#tag1"), ("2024-01-01 00:00:31", "#tag2")]
