@@ -8,10 +8,23 @@ common word costs one partial count per task, not one shuffled row per use.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from heapq import nlargest
+from itertools import groupby, islice
+from math import log
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import non_space_length, tokens
+from quarry.session import ensure_checkpoint_dir
+
+# A word as ``tokens`` finds it.
+WORD = re.compile(r"[^ \t\r\n\f]+")
 
 
 def words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -126,18 +139,99 @@ def replicate_to_size(docs: DataFrame, factor: float = 5.0, target_bytes: int |
     return docs.select(F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("copy"), "*")
 
 
-def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
+def _texts_by_document(docs: DataFrame) -> DataFrame:
+    """Texts with all rows of a document next to each other, so that its words are counted where they lie.
+
+    Texts are moved only if some document has several rows.
+    """
+    texts = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    return texts.repartition("doc_id").sortWithinPartitions("doc_id")
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, Counter[str]]]:
+    """Each document of ``_texts_by_document`` with the occurrences of its words."""
+    rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+    for doc_id, texts in groupby(rows, key=itemgetter(0)):
+        counts: Counter[str] = Counter()
+        for _, text in texts:
+            counts.update(WORD.findall(text or ""))
+        yield doc_id, counts
+
+
+def document_frequencies(texts: DataFrame, flush_at: int = 500_000) -> DataFrame:
+    """``(word, documents)``: the number of documents that have each word, from ``_texts_by_document``.
+
+    Tasks add up their own documents first and pass on what they have whenever they hold ``flush_at`` words.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for _, counts in _counted(batches):
+            found.update(counts.keys())
+            if len(found) >= flush_at:
+                yield from _batches(["word", "documents"], [pa.string(), pa.int64()], found.items())
+                found.clear()
+        yield from _batches(["word", "documents"], [pa.string(), pa.int64()], found.items())
+
+    partial = texts.mapInArrow(count, "word string, documents bigint")
+    return partial.groupBy("word").agg(F.sum("documents").alias("documents"))
+
+
+def _batches(names: list[str], types: list[pa.DataType], rows: Iterable[tuple],
+             size: int = 50_000) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, size)):
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), types)], names=names)
+
+
+def _contenders(counts: Counter[str], known: dict[str, int], rarer: int, total: int, k: int) -> list[tuple[str, int]]:
+    """The words of a document that may be among its ``k`` best, with their occurrences.
+
+    ``known`` has the documents of frequent words; any other word is in 1 to ``rarer`` documents, which bounds
+    its score.  A word goes only if ``k`` others are certain to score more.
+    """
+    most, least = log(total), log(total / rarer)
+    bounds = []
+    for word, n in counts.items():
+        documents = known.get(word)
+        if documents is None:
+            bounds.append((n * least, n * most, word, n))
+        else:
+            score = n * log(total / documents)
+            bounds.append((score, score, word, n))
+    if len(bounds) <= k:
+        return list(counts.items())
+    # Scores are rounded to six decimals later; nearly equal ones stay.
+    bar = nlargest(k, [b[0] for b in bounds])[-1] - 1e-5
+    return [(word, n) for _, high, word, n in bounds if high >= bar]
+
+
+def document_keywords(docs: DataFrame, k: int = 10, known_words: int = 200_000) -> DataFrame:
     """The ``k`` words that best tell each document from the others, best first.
 
     A word scores its occurrences in the document times the logarithm of how rare documents with it are;
-    equal scores go by code point.  Texts are split once: the documents of a word are counted from the words
-    of each document.
+    equal scores go by code point.  Every task knows the ``known_words`` most widespread words, and passes on
+    only those words of a document that may be among its best.  These are then scored and ranked exactly.
     """
-    used = words(docs, "doc_id").groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    # Reading the column keeps both uses of ``used`` alike, so that Spark works it out once.
-    spread = used.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("documents"))
-    total = docs.where(F.col("text").rlike("[^ \\t\\r\\n\\f]")).agg(F.count(F.lit(1))).scalar()
-    score = F.round(F.col("occurrences") * F.log(total / F.col("documents")), 6)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    texts = _texts_by_document(docs)
+    spread = document_frequencies(texts).checkpoint(eager=True)
+    total = docs.where(F.col("text").rlike("[^ \\t\\r\\n\\f]")).count()
+    frequent = spread.orderBy(F.desc("documents")).limit(known_words).collect()
+    known = spark.sparkContext.broadcast({r.word: r.documents for r in frequent})
+    rarer = frequent[-1].documents if frequent else 1
+    id_type = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = ((doc_id, word, n) for doc_id, counts in _counted(batches) if counts
+                  for word, n in _contenders(counts, known.value, rarer, total, k))
+        yield from _batches(["doc_id", "word", "occurrences"], [id_type, pa.string(), pa.int64()], chosen)
+
+    chosen_schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, word string, occurrences bigint"
+    used = texts.mapInArrow(choose, chosen_schema)
+    score = F.round(F.col("occurrences") * F.log(F.lit(total) / F.col("documents")), 6)
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
     return (used.join(spread, "word").withColumn("score", score)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from quarry.operators import text
@@ -70,3 +72,22 @@ def test_words_of_all_documents_are_no_keywords(spark):
                    (2, 1, "ran", 1, 1), (2, 2, "dog", 1, 2)]
     scores = {r.score for r in text.document_keywords(docs).where("word = 'the'").collect()}
     assert scores == {0.0}
+
+
+def test_only_possible_keywords_leave_a_document():
+    counts = Counter({f"common{n}": 1 for n in range(1000)} | {"often": 9, "rare1": 1, "rare2": 1})
+    known = {w: 500 for w in counts if not w.startswith("rare")}
+    assert sorted(text._contenders(counts, known, 2, 1000, 2)) == [("often", 9), ("rare1", 1), ("rare2", 1)]
+
+
+@pytest.mark.parametrize("known_words", [1, 50])
+def test_keywords_do_not_depend_on_the_words_that_tasks_know(spark, known_words):
+    folder = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert_same_rows(text.document_keywords(docs, known_words=known_words), documents.DOCUMENT_KEYWORDS_SQL, folder)
+
+
+def test_rows_of_one_document_are_counted_together(spark):
+    docs = spark.createDataFrame([(1, "a a b"), (2, "b"), (1, "c a"), (3, "b c")], "doc_id long, text string")
+    got = [tuple(r)[:5] for r in text.document_keywords(docs, 2).orderBy("doc_id", "rank").collect()]
+    assert got == [(1, 1, "a", 3, 1), (1, 2, "c", 1, 2), (2, 1, "b", 1, 3), (3, 1, "c", 1, 2), (3, 2, "b", 1, 3)]
