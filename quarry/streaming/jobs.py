@@ -21,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -367,11 +369,41 @@ def start_metro_board(spark: SparkSession, source: str, state_dir: str, trigger:
 
 
 def _board(panes: DataFrame, added: DataFrame) -> DataFrame:
-    busiest = F.min(F.struct((-F.col("riders")).alias("fewer"), "station"))
-    return (occupancy_from_panes(panes, added, ["station"]).groupBy("window_end")
-            .agg(F.sum("riders").alias("riders"), busiest.alias("top"))
-            .select("window_end", "riders", F.col("top.station").alias("busiest_station"),
-                    (-F.col("top.fewer")).alias("station_riders")))
+    """Riders and busiest station at the instants, from the first to the last of each day, that ``added`` reaches.
+
+    A task takes a day at a time, which has no more rows than stations times panes however many people enter.
+    """
+    wanted = _reach(added).groupBy("day").agg(F.min("first").alias("low"), F.max("last").alias("high"))
+    near = _reach(panes).join(F.broadcast(wanted), "day").where(
+        (F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high")))
+    # With a number given, days stay spread over tasks, however small their panes are when stored.
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (near.select("day", "low", "high", "first", "station", "entries").repartition(tasks, "day")
+            .groupBy("day").applyInPandas(_board_of_day, BOARD))
+
+
+def _board_of_day(panes: pd.DataFrame) -> pd.DataFrame:
+    """The board of one day, from the panes that count on it with the ``first`` instant of each."""
+    step, instants, stay = pd.Timedelta(seconds=30), 24 * 120, 45 * 2
+    day, low, high = panes[["day", "low", "high"]].iloc[0]
+    first = ((panes["first"] - day) // step).to_numpy()
+    begin, end = np.maximum(first, 0), np.minimum(first + stay, instants)
+    entries = panes["entries"].to_numpy()
+    codes, names = pd.factorize(panes["station"], sort=True)
+    riders, most, busiest = (np.zeros(instants, np.int64) for _ in range(3))
+    by_station = np.argsort(codes, kind="stable")
+    for code, rows in enumerate(np.split(by_station, np.cumsum(np.bincount(codes))[:-1])):
+        change = np.zeros(instants + 1, np.int64)
+        np.add.at(change, begin[rows], entries[rows])
+        np.subtract.at(change, end[rows], entries[rows])
+        level = np.cumsum(change[:-1])
+        riders += level
+        more = level > most  # a tie stays with the first name
+        most[more], busiest[more] = level[more], code
+    shown = np.flatnonzero(riders)
+    shown = shown[(shown >= (low - day) // step) & (shown <= (high - day) // step)]
+    return pd.DataFrame({"window_end": day + shown * step, "riders": riders[shown],
+                         "busiest_station": np.asarray(names, object)[busiest[shown]], "station_riders": most[shown]})
 
 
 def metro_board(spark: SparkSession, state_dir: str) -> DataFrame:

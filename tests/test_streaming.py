@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -194,3 +195,14 @@ def test_late_line_corrects_the_board_and_bad_lines_are_set_aside(spark, tmp_pat
     assert board["2024-03-02 00:25:30"] == (2, "north", 1)  # a tie goes to the first name
     assert max(board) == "2024-03-02 00:35:00" and len(board) == 110
     assert spark.read.parquet(f"{state}/quarantine").count() == 2
+
+
+def test_board_of_a_day_has_one_row_an_instant(spark):
+    # Made-up panes: one from the evening before, and two stations that tie.
+    day = pd.Timestamp("2024-03-02")
+    panes = pd.DataFrame([("2024-03-01 23:16:00", "west", 5), ("2024-03-02 00:00:30", "south", 2),
+                          ("2024-03-02 00:00:30", "north", 2)], columns=["first", "station", "entries"])
+    panes = panes.assign(first=pd.to_datetime(panes["first"]), day=day, low=day, high=day + pd.Timedelta(minutes=1))
+    board = jobs._board_of_day(panes)
+    assert [(str(r.window_end)[11:], *r[1:]) for r in board.itertuples(index=False)] == [
+        ("00:00:00", 5, "west", 5), ("00:00:30", 9, "west", 5), ("00:01:00", 4, "north", 2)]
